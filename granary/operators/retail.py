@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from granary.functions.dates import as_date, parse_day_text
 from granary.functions.decimals import rounded_ratio
@@ -32,6 +33,21 @@ def _in_range(col: Column, date_from, date_to) -> Column:
     return col.between(F.lit(as_date(date_from)), F.lit(as_date(date_to)))
 
 
+def _sales(items: DataFrame, bills_head: DataFrame, keys: list[str]) -> DataFrame:
+    lines = (items.filter(F.col("billnum").isNotNull())
+             .groupBy(*keys, "billnum")
+             .agg(F.sum("rpa_sat").alias("rev_b"), F.sum("qty").alias("qty_b")))
+    heads = (bills_head
+             .filter(F.col("billnum").isNotNull())
+             .groupBy(store_code(F.col("plant")).alias("plant"), "billnum")
+             .agg(F.count(F.lit(1)).alias("n_head")))
+    return (heads.join(lines, "billnum")
+            .groupBy(*keys, "plant")
+            .agg(F.sum(F.col("rev_b") * F.col("n_head")).cast("decimal(27,2)").alias("rev"),
+                 F.sum(F.col("qty_b") * F.col("n_head")).cast("bigint").alias("mat_qty"),
+                 F.count(F.lit(1)).cast("bigint").alias("bill_qty")))
+
+
 def store_sales(bills_item: DataFrame, bills_head: DataFrame,
                 date_from: str | dt.date, date_to: str | dt.date) -> DataFrame:
     """Revenue, units and distinct receipts per header store for item days in range.
@@ -42,19 +58,21 @@ def store_sales(bills_item: DataFrame, bills_head: DataFrame,
     ``billnum`` — both sides are already partitioned by it — so the distinct
     receipt count is a plain count of (store, receipt) rows.
     """
-    lines = (bills_item
-             .filter(_in_range(F.col("calday"), date_from, date_to) & F.col("billnum").isNotNull())
-             .groupBy("billnum")
-             .agg(F.sum("rpa_sat").alias("rev_b"), F.sum("qty").alias("qty_b")))
-    heads = (bills_head
-             .filter(F.col("billnum").isNotNull())
-             .groupBy(store_code(F.col("plant")).alias("plant"), "billnum")
-             .agg(F.count(F.lit(1)).alias("n_head")))
-    return (heads.join(lines, "billnum")
-            .groupBy("plant")
-            .agg(F.sum(F.col("rev_b") * F.col("n_head")).cast("decimal(27,2)").alias("rev"),
-                 F.sum(F.col("qty_b") * F.col("n_head")).cast("bigint").alias("mat_qty"),
-                 F.count(F.lit(1)).cast("bigint").alias("bill_qty")))
+    items = bills_item.filter(_in_range(F.col("calday"), date_from, date_to))
+    return _sales(items, bills_head, [])
+
+
+def approx_store_receipts(bills_item: DataFrame, bills_head: DataFrame,
+                          date_from: str | dt.date, date_to: str | dt.date, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct receipts per header store for item days in range.
+
+    Headers are semi-joined to the receipts with a line in range, so no
+    receipt-level aggregate is materialised.
+    """
+    receipts = bills_item.filter(_in_range(F.col("calday"), date_from, date_to)).select("billnum")
+    heads = bills_head.join(receipts, "billnum", "left_semi")
+    return (heads.groupBy(store_code(F.col("plant")).alias("plant"))
+            .agg(F.approx_count_distinct("billnum", rsd).cast("double").alias("bill_qty_approx")))
 
 
 def coupon_worth(promo_type: Column, promo_amount: Column, rpa_sat: Column, qty: Column) -> Column:
@@ -71,6 +89,22 @@ def coupon_worth(promo_type: Column, promo_amount: Column, rpa_sat: Column, qty:
             .otherwise(F.lit(0).cast("decimal(38,6)")))
 
 
+def _coupons(coupons: DataFrame, items: DataFrame, promos: DataFrame, keys: list[str]) -> DataFrame:
+    c = coupons.select(
+        store_code(F.col("plant")).alias("plant"), "c_num", "id_promo", "billnum",
+        integer_text(F.col("material").cast("string")).alias("material"))
+    it = items.select(*keys, "billnum", "material", "rpa_sat", "qty")
+    p = promos.select("id_promo", "material", "promo_type", "promo_amount")
+    tuples = (c.join(it, ["billnum", "material"])
+              .join(p, ["id_promo", "material"])
+              .select(*keys, "plant", "c_num", "id_promo", "promo_type", "promo_amount", "rpa_sat", "qty")
+              .distinct())
+    worth = coupon_worth(F.col("promo_type"), F.col("promo_amount"), F.col("rpa_sat"), F.col("qty"))
+    return (tuples.groupBy(*keys, "plant")
+            .agg(F.sum(worth).cast("decimal(38,6)").alias("coupon_calc"),
+                 F.count(F.lit(1)).cast("bigint").alias("coup_qty")))
+
+
 def coupon_discounts(coupons: DataFrame, bills_item: DataFrame, promos: DataFrame,
                      date_from: str | dt.date, date_to: str | dt.date) -> DataFrame:
     """Value and number of redeemed coupon lines per coupon store.
@@ -81,27 +115,18 @@ def coupon_discounts(coupons: DataFrame, bills_item: DataFrame, promos: DataFram
     tuples are valued and counted, so a coupon matching two identical lines
     counts once.
     """
-    c = coupons.select(
-        store_code(F.col("plant")).alias("plant"), "c_num", "id_promo", "billnum",
-        integer_text(F.col("material")).alias("material"))
-    items = (bills_item
-             .filter(_in_range(F.col("calday"), date_from, date_to))
-             .select("billnum", "material", "rpa_sat", "qty"))
-    p = promos.select("id_promo", "material", "promo_type", "promo_amount")
-    tuples = (c.join(items, ["billnum", "material"])
-              .join(p, ["id_promo", "material"])
-              .select("plant", "c_num", "id_promo", "promo_type", "promo_amount", "rpa_sat", "qty")
-              .distinct())
-    worth = coupon_worth(F.col("promo_type"), F.col("promo_amount"), F.col("rpa_sat"), F.col("qty"))
-    return (tuples.groupBy("plant")
-            .agg(F.sum(worth).cast("decimal(38,6)").alias("coupon_calc"),
-                 F.count(F.lit(1)).cast("bigint").alias("coup_qty")))
+    items = bills_item.filter(_in_range(F.col("calday"), date_from, date_to))
+    return _coupons(coupons, items, promos, [])
 
 
 def traffic_days(traffic: DataFrame) -> DataFrame:
-    """Counter frames with the store code cleaned and the day text parsed."""
-    return traffic.withColumn("day", parse_day_text(F.col("date"))) \
-        .withColumn("plant", store_code(F.col("plant")))
+    """Counter frames with the store code cleaned and ``day`` as a date.
+
+    The source sends the day as text; a typed warehouse table already holds a date.
+    """
+    is_text = isinstance(traffic.schema["date"].dataType, T.StringType)
+    day = parse_day_text(F.col("date")) if is_text else F.col("date").cast("date")
+    return traffic.withColumn("day", day).withColumn("plant", store_code(F.col("plant")))
 
 
 def store_traffic(traffic: DataFrame, date_from: str | dt.date, date_to: str | dt.date) -> DataFrame:
@@ -112,10 +137,10 @@ def store_traffic(traffic: DataFrame, date_from: str | dt.date, date_to: str | d
             .agg(F.sum("quantity").cast("bigint").alias("traffic")))
 
 
-def kpi_measures(df: DataFrame) -> DataFrame:
+def kpi_measures(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Derive the six mart ratios; division by zero or NULL operands give NULL."""
     return df.select(
-        "plant", "rev", "coupon_calc",
+        *(keys or []), "plant", "rev", "coupon_calc",
         (F.col("rev") - F.col("coupon_calc")).cast("decimal(38,6)").alias("trnvr_w_disc"),
         "mat_qty", "bill_qty", "traffic", "coup_qty",
         rounded_ratio(F.col("coup_qty") * F.lit(100), F.col("mat_qty"), 1, "decimal(7,1)").alias("perc_promo_mat"),
@@ -135,17 +160,39 @@ def store_kpi_mart(sales: DataFrame, coupons: DataFrame, traffic: DataFrame) ->
     store without sales has NULL ``plant`` and sales measures. All three inputs
     are one row per store, so these joins are small.
     """
-    s = sales.alias("s")
-    c = coupons.alias("c")
-    t = traffic.alias("t")
+    return kpi_measures(_join_kpi(sales, coupons, traffic, []))
+
+
+def _join_kpi(sales: DataFrame, coupons: DataFrame, traffic: DataFrame, keys: list[str]) -> DataFrame:
+    s, c, t = sales.alias("s"), coupons.alias("c"), traffic.alias("t")
+
+    def on(a, b):
+        cond = F.col(f"{a}.plant") == F.col(f"{b}.plant")
+        for k in keys:
+            cond = cond & (F.col(f"{a}.{k}") == F.col(f"{b}.{k}"))
+        return cond
     # Plain equality, as in SQL: a NULL store code matches nothing.
-    joined = (s.join(c, F.col("s.plant") == F.col("c.plant"), "left")
-              .join(t, F.col("s.plant") == F.col("t.plant"), "right")
-              .select(F.col("s.plant").alias("plant"), F.col("s.rev").alias("rev"),
-                      F.col("c.coupon_calc").alias("coupon_calc"), F.col("s.mat_qty").alias("mat_qty"),
-                      F.col("s.bill_qty").alias("bill_qty"), F.col("t.traffic").alias("traffic"),
-                      F.col("c.coup_qty").alias("coup_qty")))
-    return kpi_measures(joined)
+    joined = s.join(c, on("s", "c"), "left").join(t, on("s", "t"), "right")
+    return joined.select(*[F.col(f"t.{k}").alias(k) for k in keys],
+                         F.col("s.plant").alias("plant"), F.col("s.rev").alias("rev"),
+                         F.col("c.coupon_calc").alias("coupon_calc"), F.col("s.mat_qty").alias("mat_qty"),
+                         F.col("s.bill_qty").alias("bill_qty"), F.col("t.traffic").alias("traffic"),
+                         F.col("c.coup_qty").alias("coup_qty"))
+
+
+def store_kpi_by_month(bills_item: DataFrame, bills_head: DataFrame, coupons: DataFrame, promos: DataFrame,
+                       traffic: DataFrame) -> DataFrame:
+    """The mart for every calendar month with traffic, in one plan.
+
+    Every input is tagged with its calendar month and the mart's joins and
+    groupings run on (month, store), so all months are computed together
+    rather than one job per month.
+    """
+    items = bills_item.filter(F.col("calday").isNotNull()).withColumn("month", F.trunc("calday", "month"))
+    frames = traffic_days(traffic).filter(F.col("day").isNotNull()).withColumn("month", F.trunc("day", "month"))
+    t = frames.groupBy("month", "plant").agg(F.sum("quantity").cast("bigint").alias("traffic"))
+    joined = _join_kpi(_sales(items, bills_head, ["month"]), _coupons(coupons, items, promos, ["month"]), t, ["month"])
+    return kpi_measures(joined, ["month"])
 
 
 def store_kpi_for_range(bills_item: DataFrame, bills_head: DataFrame, coupons: DataFrame,

@@ -102,3 +102,30 @@ RIGHT JOIN ({traffic}) t ON s.plant = t.plant
 
 
 STORE_KPI_MART_SQL = _kpi_sql(STORE_SALES_SQL, COUPON_DISCOUNTS_SQL, STORE_TRAFFIC_SQL)
+
+
+_M_SALES = """
+SELECT CAST(date_trunc('month', i.calday) AS DATE) AS month, rtrim(h.plant) AS plant, CAST(sum(i.rpa_sat) AS DECIMAL(27,2)) AS rev,
+       CAST(sum(i.qty) AS BIGINT) AS mat_qty, CAST(count(DISTINCT i.billnum) AS BIGINT) AS bill_qty
+FROM bills_item i JOIN bills_head h ON i.billnum = h.billnum WHERE i.calday IS NOT NULL GROUP BY 1, 2
+"""
+_M_COUPONS = f"""
+SELECT month, plant, CAST(CAST(sum(w) AS DECIMAL(30,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(38,6)) AS coupon_calc,
+       CAST(count(*) AS BIGINT) AS coup_qty
+FROM (SELECT month, plant, {_WORTH_MICRO} AS w FROM (
+    SELECT DISTINCT CAST(date_trunc('month', i.calday) AS DATE) AS month, rtrim(c.plant) AS plant, c.c_num, c.id_promo,
+           p.promo_type, p.promo_amount, i.rpa_sat, i.qty
+    FROM coupons c
+    JOIN bills_item i ON i.billnum = c.billnum AND i.material = TRY_CAST(trim(c.material) AS BIGINT)
+    JOIN promos p ON p.id_promo = c.id_promo AND p.material = TRY_CAST(trim(c.material) AS BIGINT)
+    WHERE i.calday IS NOT NULL))
+GROUP BY month, plant
+"""
+_M_TRAFFIC = f"""
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, rtrim(plant) AS plant, CAST(sum(quantity) AS BIGINT) AS traffic
+FROM (SELECT *, {_DAY} AS day FROM traffic) WHERE day IS NOT NULL GROUP BY 1, 2
+"""
+
+STORE_KPI_BY_MONTH_SQL = (_kpi_sql(_M_SALES, _M_COUPONS, _M_TRAFFIC, extra_select="t.month, ")
+                          .replace("ON s.plant = c.plant", "ON s.plant = c.plant AND s.month = c.month")
+                          .replace("ON s.plant = t.plant", "ON s.plant = t.plant AND s.month = t.month"))
