@@ -15,3 +15,10 @@ def exact_ratio_sql(num: str, den: str, scale: int, result_type: str) -> str:
 def cents_sql(col: str, scale: int = 2) -> str:
     """Unscaled integer of a decimal column."""
     return f"CAST({col} * {10 ** scale} AS HUGEINT)"
+
+
+# Day of a 'dd.MM.yyyy' or 'dd/MM/yyyy' text column named ``date``; NULL otherwise.
+DAY_TEXT_SQL = ("CASE WHEN regexp_full_match(date, '\\d\\d[.]\\d\\d[.]\\d\\d\\d\\d') "
+                "THEN try_strptime(date, '%d.%m.%Y')::DATE "
+                "WHEN regexp_full_match(date, '\\d\\d/\\d\\d/\\d\\d\\d\\d') "
+                "THEN try_strptime(date, '%d/%m/%Y')::DATE END")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.dates import parse_day_text
+from granary.functions.sqltext import DAY_TEXT_SQL
 from granary.functions.text import integer_text, store_code
 from granary.operators import quality as Q
 from granary.sources.tables import read_table
@@ -118,8 +119,7 @@ WITH c AS (SELECT ((billnum % 16) + 16) % 16 AS bucket, count(*) AS n FROM bills
 SELECT CASE WHEN avg(n) = 0 THEN NULL ELSE 100.0 * stddev_samp(n) / avg(n) END AS skccoeff FROM b
 """
 
-_DAY_OK = ("(regexp_full_match(date, '\\d\\d[.]\\d\\d[.]\\d\\d\\d\\d') AND try_strptime(date, '%d.%m.%Y') IS NOT NULL "
-           "OR regexp_full_match(date, '\\d\\d/\\d\\d/\\d\\d\\d\\d') AND try_strptime(date, '%d/%m/%Y') IS NOT NULL)")
+_DAY_OK = f"({DAY_TEXT_SQL}) IS NOT NULL"
 
 RETAIL_QUALITY_REPORT_SQL = f"""
 SELECT 'bills_head' AS table_name, 'null_billnum' AS "check", (SELECT count(*) FROM bills_head WHERE billnum IS NULL) AS findings

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from granary.functions.sqltext import cents_sql, exact_ratio_sql
+from granary.functions.sqltext import DAY_TEXT_SQL, cents_sql, exact_ratio_sql
 from granary.operators import retail
 from granary.sources.tables import read_table
 
@@ -45,8 +45,7 @@ def store_kpi_mart(spark: SparkSession, folder: str, date_from: str = DATE_FROM,
 
 
 _RANGE = f"DATE '{DATE_FROM}' AND DATE '{DATE_TO}'"
-_DAY = ("CASE WHEN regexp_full_match(date, '\\d\\d[.]\\d\\d[.]\\d\\d\\d\\d') THEN try_strptime(date, '%d.%m.%Y')::DATE "
-        "WHEN regexp_full_match(date, '\\d\\d/\\d\\d/\\d\\d\\d\\d') THEN try_strptime(date, '%d/%m/%Y')::DATE END")
+_DAY = DAY_TEXT_SQL
 
 STORE_SALES_SQL = f"""
 SELECT rtrim(h.plant) AS plant, CAST(sum(i.rpa_sat) AS DECIMAL(27,2)) AS rev,

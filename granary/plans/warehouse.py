@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from granary import schemas
+from granary.functions.sqltext import DAY_TEXT_SQL
 from granary.functions.dates import as_date, parse_day_text
 from granary.functions.text import integer_text, store_code
 from granary.operators import retail
@@ -251,8 +252,7 @@ SELECT rtrim(plant) AS plant, c_num, id_promo, TRY_CAST(trim(material) AS BIGINT
        rtrim(promo_type) AS promo_type, amount_price, date FROM coupons
 """
 
-_DAY = ("CASE WHEN regexp_full_match(date, '\\d\\d[.]\\d\\d[.]\\d\\d\\d\\d') THEN try_strptime(date, '%d.%m.%Y')::DATE "
-        "WHEN regexp_full_match(date, '\\d\\d/\\d\\d/\\d\\d\\d\\d') THEN try_strptime(date, '%d/%m/%Y')::DATE END")
+_DAY = DAY_TEXT_SQL
 
 TRAFFIC_SOURCE_LOAD_SQL = f"""
 SELECT rtrim(plant) AS plant, day, time, frame_id, quantity, CAST(date_trunc('month', day) AS DATE) AS part_month

@@ -37,3 +37,16 @@ def append(df: DataFrame, path: str) -> None:
 def replace(df: DataFrame, path: str) -> None:
     """Replace the table whole. ``df`` must not read from ``path``."""
     df.write.mode("overwrite").parquet(path)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty if it does not exist), on any Hadoop file system."""
+    local = _local(path)
+    if local is not None:
+        return sorted(os.listdir(local)) if os.path.isdir(local) else []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))

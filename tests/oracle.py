@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import glob
 import math
@@ -19,6 +20,8 @@ def duck(folder: str):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return ("f", round(v, 9)) if not math.isnan(v) else ("nan",)
     if isinstance(v, decimal.Decimal):
