@@ -67,16 +67,20 @@ def apps_running_in_month(application: DataFrame, products: DataFrame) -> DataFr
               .groupBy("month", "app_date", "app_value")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("app_value").alias("v")))
     days = groups.groupBy("month", "app_date").agg(F.sum("n").alias("day_n"), F.sum("v").alias("day_v"))
-    before = Window.partitionBy("month").orderBy("app_date").rowsBetween(Window.unboundedPreceding, -1)
+    # Ascending order puts NULL last, as the source system does.
+    before = Window.partitionBy("month").orderBy(F.col("app_date").asc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select("month", "app_date",
                           F.coalesce(F.sum("day_n").over(before), F.lit(0)).alias("off_n"),
                           F.coalesce(F.sum("day_v").over(before), F.lit(0)).alias("off_v"))
-    inside = Window.partitionBy("month", "app_date").orderBy("app_value") \
+    inside = Window.partitionBy("month", "app_date").orderBy(F.col("app_value").asc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = groups.select("month", "app_date", F.sum("n").over(inside).alias("run_n"),
                             F.sum("v").over(inside).alias("run_v"))
-    return (running.join(offsets, ["month", "app_date"])
-            .select("month", (F.col("run_n") + F.col("off_n")).cast("bigint").alias("ac_qnt_app_res"),
+    r, o = running.alias("r"), offsets.alias("o")
+    on = F.col("r.month").eqNullSafe(F.col("o.month")) & F.col("r.app_date").eqNullSafe(F.col("o.app_date"))
+    return (r.join(o, on)
+            .select(F.col("r.month").alias("month"), (F.col("run_n") + F.col("off_n")).cast("bigint").alias("ac_qnt_app_res"),
                     (F.col("run_v") + F.col("off_v")).cast("bigint").alias("ac_app_res")))
 
 
@@ -87,6 +91,6 @@ def apps_cumulative_by_month(application: DataFrame) -> DataFrame:
     """
     monthly = (_with_month(application).groupBy("month")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("app_value").alias("v")))
-    w = Window.orderBy("month")
+    w = Window.orderBy(F.col("month").asc_nulls_last())
     return monthly.select("month", F.sum("n").over(w).cast("bigint").alias("ac_qnt_app_res"),
                           F.sum("v").over(w).cast("bigint").alias("ac_app_res"))

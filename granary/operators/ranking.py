@@ -47,10 +47,12 @@ def top_item_per_year(orders: DataFrame, analysis: DataFrame) -> DataFrame:
     counts = (orders.join(analysis, orders["ord_an"] == analysis["an_id"])
               .groupBy(F.date_format("ord_datetime", "yyyy").alias("year"), "an_id")
               .agg(F.count(F.lit(1)).alias("cnt")))
-    best = counts.groupBy("year").agg(F.max("cnt").alias("cnt"))
-    return (counts.join(best, ["year", "cnt"])
-            .select("year", F.col("an_id").cast("bigint"), F.col("cnt").cast("bigint"))
-            .orderBy("year", "an_id"))
+    best = counts.groupBy("year").agg(F.max("cnt").alias("top")).alias("b")
+    c = counts.alias("c")
+    # A NULL year is a group of its own, so it is matched null-safely.
+    return (c.join(best, F.col("c.year").eqNullSafe(F.col("b.year")) & (F.col("c.cnt") == F.col("b.top")))
+            .select(F.col("c.year").alias("year"), F.col("an_id").cast("bigint"), F.col("cnt").cast("bigint"))
+            .orderBy(F.col("year").asc_nulls_last(), F.col("an_id").asc_nulls_last()))
 
 
 def ytd_count_by_group(orders: DataFrame, analysis: DataFrame, groups: DataFrame) -> DataFrame:
