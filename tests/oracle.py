@@ -26,6 +26,8 @@ def _norm(v):
         return ("f", round(v, 9)) if not math.isnan(v) else ("nan",)
     if isinstance(v, decimal.Decimal):
         return ("d", v.normalize() if v == v else v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
