@@ -165,3 +165,38 @@ SAT_FLIGHTS_TICKETS_SQL = sat_sql("satflightstickets")
 SAT_FLIGHTS_AIRPORT_SQL = sat_sql("satflightsairport")
 SAT_FLIGHTS_AIRCRAFTS_SQL = sat_sql("satflightsaircrafts")
 SAT_TICKETS_BOOKINGS_SQL = sat_sql("satticketsbookings")
+
+
+def _log_rows(runs) -> str:
+    tables = ", ".join(f"('{s.stage_table}')" for s in S.SOURCES.values())
+    times = ", ".join(f"(TIMESTAMP '{r.run_ts:%Y-%m-%d %H:%M:%S}')" for r in runs)
+    return f"SELECT t.table_name, r.update_dt FROM (VALUES {tables}) t(table_name), (VALUES {times}) r(update_dt)"
+
+
+def _log_sql():
+    from granary.plans.vault import STANDARD_RUNS
+    return _log_rows(STANDARD_RUNS)
+
+
+def _latest_sql():
+    from granary.plans.vault import STANDARD_RUNS
+    names = ", ".join(f"('{s.stage_table}')" for s in S.SOURCES.values()) + ", ('stg.unknown')"
+    return (f"SELECT n.table_name, coalesce(max(l.update_dt), TIMESTAMP '2000-01-01 00:00:00') AS mark "
+            f"FROM (VALUES {names}) n(table_name) LEFT JOIN ({_log_rows(STANDARD_RUNS[:3])}) l "
+            f"ON l.table_name = n.table_name GROUP BY n.table_name")
+
+
+def _vault_counts_sql() -> str:
+    parts = []
+    for spec in V.HUBS:
+        parts.append((spec.table, hub_sql(spec.table)))
+    for spec in V.LINKS:
+        parts.append((spec.table, link_sql(spec.table)))
+    for spec in V.SATELLITES:
+        parts.append((spec.table, sat_sql(spec.table)))
+    return "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM ({q})" for t, q in parts)
+
+
+LOAD_LOG_APPEND_SQL = _log_sql()
+LOAD_LOG_LATEST_SQL = _latest_sql()
+VAULT_FULL_LOAD_SQL = _vault_counts_sql()

@@ -264,3 +264,22 @@ SELECT rtrim(h.plant) AS plant, count(DISTINCT i.billnum) AS bill_qty
 FROM bills_item i JOIN bills_head h ON i.billnum = h.billnum
 WHERE i.calday BETWEEN DATE '2021-01-01' AND DATE '2021-02-28' GROUP BY 1
 """
+
+
+def _mart_count_sql() -> str:
+    from granary.plans.retail import STORE_KPI_MART_SQL
+
+    return f"SELECT count(*) FROM ({STORE_KPI_MART_SQL})"
+
+
+MART_MATERIALIZE_SQL = f"SELECT 's_fin_rep_20210101_20210228' AS table_name, ({_mart_count_sql()}) AS n_rows"
+
+RETAIL_REFRESH_SQL = f"""
+SELECT 'bills_head' AS table_name, count(*) AS n_rows FROM bills_head
+  WHERE calday >= DATE '2021-01-01' AND calday < DATE '2021-03-01'
+UNION ALL SELECT 'bills_item', count(*) FROM bills_item WHERE calday >= DATE '2021-01-01' AND calday < DATE '2021-03-01'
+UNION ALL SELECT 'traffic', count(*) FROM traffic WHERE ({_DAY}) >= DATE '2021-01-01' AND ({_DAY}) < DATE '2021-03-01'
+UNION ALL SELECT 'coupons', count(*) FROM coupons
+UNION ALL SELECT 'promos', count(*) FROM promos
+UNION ALL SELECT 's_fin_rep_20210101_20210228', ({_mart_count_sql()})
+"""
