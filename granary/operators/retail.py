@@ -202,3 +202,23 @@ def store_kpi_for_range(bills_item: DataFrame, bills_head: DataFrame, coupons: D
     return store_kpi_mart(store_sales(bills_item, bills_head, date_from, date_to),
                           coupon_discounts(coupons, bills_item, promos, date_from, date_to),
                           store_traffic(traffic, date_from, date_to))
+
+
+def store_daily_conversion(bills_head: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Receipts per 100 visitors for every store and day with counter frames.
+
+    receipts = distinct receipt numbers of the store's headers dated that day
+    (0 when none); visitors = the day's counted visitors; koef_conve rounded to
+    2 places half away from zero, NULL when there were no visitors.
+    """
+    receipts = (bills_head.filter(F.col("billnum").isNotNull() & F.col("calday").isNotNull())
+                .select(store_code(F.col("plant")).alias("plant"), F.col("calday").alias("day"), "billnum").distinct()
+                .groupBy("plant", "day").agg(F.count(F.lit(1)).alias("receipts")))
+    visitors = (traffic_days(traffic).filter(F.col("day").isNotNull())
+                .groupBy("plant", "day").agg(F.sum("quantity").cast("bigint").alias("visitors")))
+    v, r = visitors.alias("v"), receipts.alias("r")
+    joined = v.join(r, F.col("v.plant").eqNullSafe(F.col("r.plant")) & (F.col("v.day") == F.col("r.day")), "left")
+    rec = F.coalesce(F.col("r.receipts"), F.lit(0)).cast("bigint")
+    return joined.select(F.col("v.plant").alias("plant"), F.col("v.day").alias("day"), rec.alias("receipts"),
+                         F.col("v.visitors").alias("visitors"),
+                         rounded_ratio(rec * F.lit(100), F.col("v.visitors"), 2, "decimal(10,2)").alias("koef_conve"))

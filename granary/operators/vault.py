@@ -199,3 +199,32 @@ def satellite_history(log: DataFrame, spec: SatSpec) -> DataFrame:
     if spec.effectivity:
         return ended.select(spec.link, "loaddate", "loadenddate", "recordsource")
     return ended.select(spec.key, "loaddate", "loadenddate", "recordsource", "hashdiff", *spec.payload)
+
+
+def point_in_time(hub: DataFrame, key: str, histories: dict[str, DataFrame], snapshots: list) -> DataFrame:
+    """Point-in-time table: per hub key and snapshot time, the ``loaddate`` of each
+    satellite's version valid then (``loaddate <= t < loadenddate``), NULL if none.
+
+    Snapshots are a short list of times; every key pairs only with the snapshots
+    after its own first load, and every version only with the snapshots it
+    covers, so the joins are equi-joins on (key, snapshot).
+    """
+    snaps = F.array(*[F.lit(s).cast("timestamp_ntz") for s in snapshots])
+    out = hub.select(key, F.explode(F.filter(snaps, lambda s: s >= F.col("loaddate"))).alias("snapshot_ts"))
+    for name, hist in histories.items():
+        covers = F.filter(snaps, lambda s: (s >= F.col("loaddate"))
+                          & (F.col("loadenddate").isNull() | (s < F.col("loadenddate"))))
+        valid = hist.select(key, F.explode(covers).alias("snapshot_ts"), F.col("loaddate").alias(f"{name}_loaddate"))
+        out = out.join(valid, [key, "snapshot_ts"], "left")
+    return out
+
+
+def changes_by_run(history: DataFrame, table: str, runs: DataFrame) -> DataFrame:
+    """Versions opened and ended at each run of one satellite (``runs`` has ``run_ts``)."""
+    opened = history.select(F.col("loaddate").alias("run_ts"), F.lit(1).alias("o"), F.lit(0).alias("e"))
+    ended = history.filter(F.col("loadenddate").isNotNull()) \
+        .select(F.col("loadenddate").alias("run_ts"), F.lit(0).alias("o"), F.lit(1).alias("e"))
+    per_run = opened.unionByName(ended).groupBy("run_ts").agg(F.sum("o").alias("opened"), F.sum("e").alias("ended"))
+    return runs.join(per_run, "run_ts", "left").select(
+        F.lit(table).alias("table_name"), "run_ts", F.coalesce("opened", F.lit(0)).cast("bigint").alias("opened"),
+        F.coalesce("ended", F.lit(0)).cast("bigint").alias("ended"))

@@ -375,3 +375,22 @@ def vault_full_load(spark: SparkSession, folder: str) -> DataFrame:
     for run in STANDARD_RUNS:
         vault_run(spark, sources, root, run.run_ts)
     return vault_counts(spark, root)
+
+
+def vault_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per flight and standard run time, the valid version of each of the three flight satellites."""
+    sats = {"satflights": sat_flights, "satflightsdeparturedate": sat_flights_departure_date,
+            "satflightsarrivaldate": sat_flights_arrival_date}
+    histories = {name: fn(spark, folder) for name, fn in sats.items()}
+    return V.point_in_time(hub_flights(spark, folder), "hubflightshashkey", histories,
+                           [r.run_ts for r in STANDARD_RUNS])
+
+
+def satellite_changes_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions opened and ended per satellite and standard run."""
+    runs = spark.createDataFrame([(r.run_ts,) for r in STANDARD_RUNS], "run_ts timestamp_ntz")
+    parts = [V.changes_by_run(_sat_report(spark, folder, spec.table), spec.table, runs) for spec in V.SATELLITES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

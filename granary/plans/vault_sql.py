@@ -200,3 +200,35 @@ def _vault_counts_sql() -> str:
 LOAD_LOG_APPEND_SQL = _log_sql()
 LOAD_LOG_LATEST_SQL = _latest_sql()
 VAULT_FULL_LOAD_SQL = _vault_counts_sql()
+
+
+def _point_in_time_sql() -> str:
+    from granary.plans.vault import STANDARD_RUNS
+    snaps = ", ".join(f"(TIMESTAMP '{r.run_ts:%Y-%m-%d %H:%M:%S}')" for r in STANDARD_RUNS)
+    sats = ["satflights", "satflightsdeparturedate", "satflightsarrivaldate"]
+    joins = "".join(
+        f" LEFT JOIN ({sat_sql(s)}) {s} ON {s}.hubflightshashkey = b.hubflightshashkey "
+        f"AND {s}.loaddate <= b.snapshot_ts AND ({s}.loadenddate IS NULL OR b.snapshot_ts < {s}.loadenddate)"
+        for s in sats)
+    cols = ", ".join(f"{s}.loaddate AS {s}_loaddate" for s in sats)
+    return (f"SELECT b.hubflightshashkey, b.snapshot_ts, {cols} FROM "
+            f"(SELECT h.hubflightshashkey, t.snapshot_ts FROM ({hub_sql('hubflights')}) h "
+            f"JOIN (VALUES {snaps}) t(snapshot_ts) ON t.snapshot_ts >= h.loaddate) b{joins}")
+
+
+def _changes_by_run_sql() -> str:
+    from granary.plans.vault import STANDARD_RUNS
+    snaps = ", ".join(f"(TIMESTAMP '{r.run_ts:%Y-%m-%d %H:%M:%S}')" for r in STANDARD_RUNS)
+    parts = []
+    for spec in V.SATELLITES:
+        h = sat_sql(spec.table)
+        parts.append(
+            f"SELECT '{spec.table}' AS table_name, r.run_ts, "
+            f"(SELECT count(*) FROM ({h}) x WHERE x.loaddate = r.run_ts) AS opened, "
+            f"(SELECT count(*) FROM ({h}) x WHERE x.loadenddate = r.run_ts) AS ended "
+            f"FROM (VALUES {snaps}) r(run_ts)")
+    return "\nUNION ALL\n".join(parts)
+
+
+VAULT_POINT_IN_TIME_SQL = _point_in_time_sql()
+SATELLITE_CHANGES_BY_RUN_SQL = _changes_by_run_sql()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from granary import schemas
-from granary.functions.sqltext import DAY_TEXT_SQL
+from granary.functions.sqltext import DAY_TEXT_SQL, exact_ratio_sql
 from granary.functions.dates import as_date, parse_day_text
 from granary.functions.text import integer_text, store_code
 from granary.operators import retail
@@ -283,3 +283,19 @@ UNION ALL SELECT 'coupons', count(*) FROM coupons
 UNION ALL SELECT 'promos', count(*) FROM promos
 UNION ALL SELECT 's_fin_rep_20210101_20210228', ({_mart_count_sql()})
 """
+
+
+def store_daily_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts per 100 visitors for every store and day with counter frames."""
+    return retail.store_daily_conversion(read_table(spark, folder, "bills_head"), read_table(spark, folder, "traffic"))
+
+
+STORE_DAILY_CONVERSION_SQL = f"""
+WITH r AS (SELECT rtrim(plant) AS plant, calday AS day, count(DISTINCT billnum) AS receipts FROM bills_head
+           WHERE billnum IS NOT NULL AND calday IS NOT NULL GROUP BY 1, 2),
+     v AS (SELECT rtrim(plant) AS plant, day, CAST(sum(quantity) AS BIGINT) AS visitors
+           FROM (SELECT *, {_DAY} AS day FROM traffic) WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT v.plant, v.day, CAST(coalesce(r.receipts, 0) AS BIGINT) AS receipts, v.visitors,
+       {exact_ratio_sql('coalesce(r.receipts, 0) * 100', 'v.visitors', 2, 'DECIMAL(10,2)')} AS koef_conve
+FROM v LEFT JOIN r ON v.plant IS NOT DISTINCT FROM r.plant AND v.day = r.day
+"""
