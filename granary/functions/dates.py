@@ -43,3 +43,8 @@ def month_starts(first: dt.date, end: dt.date) -> list[dt.date]:
         out.append(m)
         m = dt.date(m.year + (m.month // 12), m.month % 12 + 1, 1)
     return out
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a naive wall-clock time, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

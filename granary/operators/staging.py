@@ -24,6 +24,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from granary.functions.dates import ntz_literal
 from granary.functions.hashing import hash_columns
 
 RECORD_SOURCE = "flight_plan"
@@ -91,8 +92,8 @@ def monthly_runs(first: dt.datetime, count: int, initial_mark: dt.datetime = INI
 
 
 def _runs_array(runs: list[Run]) -> Column:
-    return F.array(*[F.struct(F.lit(r.run_ts).cast("timestamp_ntz").alias("run_ts"),
-                              F.lit(r.mark).cast("timestamp_ntz").alias("mark")) for r in runs])
+    return F.array(*[F.struct(ntz_literal(r.run_ts).alias("run_ts"),
+                              ntz_literal(r.mark).alias("mark")) for r in runs])
 
 
 def visible_from(states: DataFrame) -> Column:

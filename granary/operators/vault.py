@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from granary.functions.dates import ntz_literal
 from granary.functions.hashing import hash_columns
 from granary.operators.staging import RECORD_SOURCE
 
@@ -209,7 +210,7 @@ def point_in_time(hub: DataFrame, key: str, histories: dict[str, DataFrame], sna
     after its own first load, and every version only with the snapshots it
     covers, so the joins are equi-joins on (key, snapshot).
     """
-    snaps = F.array(*[F.lit(s).cast("timestamp_ntz") for s in snapshots])
+    snaps = F.array(*[ntz_literal(s) for s in snapshots])
     out = hub.select(key, F.explode(F.filter(snaps, lambda s: s >= F.col("loaddate"))).alias("snapshot_ts"))
     for name, hist in histories.items():
         covers = F.filter(snaps, lambda s: (s >= F.col("loaddate"))

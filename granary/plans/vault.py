@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from granary.functions.dates import ntz_literal
 from granary.functions.hashing import with_hash_diff, with_hub_key, with_link_key
 from granary.operators import staging as S
 from granary.operators import vault as V
@@ -56,7 +57,7 @@ def load_log_latest(log: DataFrame, table_names: list[str], default: dt.datetime
     names = spark.createDataFrame([(n,) for n in table_names], "table_name string")
     latest = log.groupBy("table_name").agg(F.max("update_dt").alias("mark"))
     return names.join(latest, "table_name", "left").select(
-        "table_name", F.coalesce("mark", F.lit(default).cast("timestamp_ntz")).alias("mark"))
+        "table_name", F.coalesce("mark", ntz_literal(default)).alias("mark"))
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:

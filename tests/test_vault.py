@@ -151,3 +151,34 @@ def test_load_log(spark):
 
 def test_env_has_data():
     assert os.path.isdir(data_dir("sf0.001"))
+
+
+def test_literals_ignore_driver_time_zone(spark):
+    import time
+
+    from granary.functions.dates import ntz_literal
+
+    old = os.environ.get("TZ")
+    os.environ["TZ"] = "Asia/Tokyo"
+    time.tzset()
+    try:
+        got = spark.range(1).select(ntz_literal(T(2024, 3, 1)).alias("t")).collect()[0].t
+    finally:
+        if old is None:
+            del os.environ["TZ"]
+        else:
+            os.environ["TZ"] = old
+        time.tzset()
+    assert got == T(2024, 3, 1)
+
+
+def test_timestamp_text_in_fingerprints(spark):
+    from pyspark.sql.types import TimestampType
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 5, 0, 0, 120000, tzinfo=dt.timezone.utc),
+                                 dt.datetime(2024, 1, 1, 5, 0, tzinfo=dt.timezone.utc), None)],
+                               "a timestamp, b timestamp, c timestamp")
+    from granary.functions.hashing import norm
+    row = df.select(norm(F.col("a"), TimestampType()).alias("a"), norm(F.col("b"), TimestampType()).alias("b"),
+                    norm(F.col("c"), TimestampType()).alias("c")).collect()[0]
+    assert (row.a, row.b, row.c) == ("2024-01-01 05:00:00.12+00", "2024-01-01 05:00:00+00", "")
