@@ -20,6 +20,7 @@ from granary.functions.text import integer_text, store_code
 from granary.operators import retail
 from granary.session import run_folder
 from granary.sources import partitions as PT
+from granary.sources.store import list_names
 from granary.sources.tables import read_table
 
 DATE_FROM = "2021-01-01"
@@ -208,9 +209,7 @@ def traffic_source_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def remote_schema_import(spark: SparkSession, folder: str) -> DataFrame:
     """Register every table of a folder as a view by its name; list names, columns and rows."""
-    import os
-
-    names = sorted(n[: -len(".parquet")] for n in os.listdir(folder.removeprefix("file:")) if n.endswith(".parquet"))
+    names = [n[: -len(".parquet")] for n in list_names(spark, folder) if n.endswith(".parquet")]
     prefix = f"src_{uuid.uuid4().hex[:6]}_"
     parts = []
     for n in names:
