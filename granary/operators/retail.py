@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from granary.functions.dates import as_date, parse_day_text
 from granary.functions.decimals import rounded_ratio
+from granary.functions.joins import broadcast_if_small
 from granary.functions.text import integer_text, store_code
 
 # Promotion types: money off the line, or percent off one unit's price.
@@ -94,7 +95,8 @@ def _coupons(coupons: DataFrame, items: DataFrame, promos: DataFrame, keys: list
         store_code(F.col("plant")).alias("plant"), "c_num", "id_promo", "billnum",
         integer_text(F.col("material").cast("string")).alias("material"))
     it = items.select(*keys, "billnum", "material", "rpa_sat", "qty")
-    p = promos.select("id_promo", "material", "promo_type", "promo_amount")
+    # Promotions are a lookup table; the hot carrier-bag article has one.
+    p = broadcast_if_small(promos.select("id_promo", "material", "promo_type", "promo_amount"))
     tuples = (c.join(it, ["billnum", "material"])
               .join(p, ["id_promo", "material"])
               .select(*keys, "plant", "c_num", "id_promo", "promo_type", "promo_amount", "rpa_sat", "qty")
