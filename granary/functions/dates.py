@@ -24,6 +24,11 @@ def month_name_label(day: Column) -> Column:
     return F.rpad(F.lower(F.date_format(day, "MMMM")), 9, " ")
 
 
+def month_key(day: Column, calendar: bool = False) -> Column:
+    """Month name label, or with ``calendar`` the ``yyyy-MM`` month (years kept apart, sorting by date)."""
+    return F.date_format(day, "yyyy-MM") if calendar else month_name_label(day)
+
+
 def month_start(day: Column) -> Column:
     """First day of the day's calendar month."""
     return F.trunc(day, "month")

@@ -14,25 +14,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.functions.dates import as_date, month_name_label
+from granary.functions.dates import as_date, month_key
 
 
-def _with_month(application: DataFrame) -> DataFrame:
-    return application.withColumn("month", month_name_label(F.col("app_date")))
+def _with_month(application: DataFrame, calendar: bool = False) -> DataFrame:
+    return application.withColumn("month", month_key(F.col("app_date"), calendar))
 
 
-def apps_by_month_product(application: DataFrame, products: DataFrame) -> DataFrame:
-    """Total application value by month name and product."""
-    return (_with_month(application).join(products, "product_id")
+def apps_by_month_product(application: DataFrame, products: DataFrame, calendar: bool = False) -> DataFrame:
+    """Total application value by month name (or ``yyyy-MM`` with ``calendar``) and product."""
+    return (_with_month(application, calendar).join(products, "product_id")
             .groupBy("month", "product_name")
             .agg(F.sum("app_value").cast("bigint").alias("total_value")))
 
 
 def apps_in_period(application: DataFrame, products: DataFrame,
-                   date_from: str | dt.date, date_to: str | dt.date) -> DataFrame:
+                   date_from: str | dt.date, date_to: str | dt.date, calendar: bool = False) -> DataFrame:
     """Count and value per month, product and group for applications dated in range."""
     apps = application.filter(F.col("app_date").between(F.lit(as_date(date_from)), F.lit(as_date(date_to))))
-    return (_with_month(apps).join(products, "product_id")
+    return (_with_month(apps, calendar).join(products, "product_id")
             .groupBy("month", "product_name", "product_group_name")
             .agg(F.count(F.lit(1)).cast("bigint").alias("qnt_app"), F.sum("app_value").cast("bigint").alias("total_value"))
             .select("month", "qnt_app", "product_name", "product_group_name", "total_value"))
@@ -45,16 +45,17 @@ def birth_decade_label(birth_date) -> F.Column:
     return F.concat(start.cast("string"), F.lit("-"), (start + 9).cast("string"))
 
 
-def apps_by_birth_decade(application: DataFrame, products: DataFrame, clients: DataFrame) -> DataFrame:
+def apps_by_birth_decade(application: DataFrame, products: DataFrame, clients: DataFrame,
+                         calendar: bool = False) -> DataFrame:
     """Count and value by month, product, group and the client's birth decade."""
     c = clients.select("client_id", birth_decade_label(F.col("birth_date")).alias("client_age_group"))
-    return (_with_month(application).join(products, "product_id").join(c, "client_id")
+    return (_with_month(application, calendar).join(products, "product_id").join(c, "client_id")
             .groupBy("month", "product_name", "product_group_name", "client_age_group")
             .agg(F.count(F.lit(1)).cast("bigint").alias("qnt_app"), F.sum("app_value").cast("bigint").alias("total_value"))
             .select("month", "qnt_app", "product_name", "product_group_name", "client_age_group", "total_value"))
 
 
-def apps_running_in_month(application: DataFrame, products: DataFrame) -> DataFrame:
+def apps_running_in_month(application: DataFrame, products: DataFrame, calendar: bool = False) -> DataFrame:
     """Running count and value inside each month name, one row per (app_date, app_value).
 
     Groups are ordered by date, then value; every application counts, so a
@@ -63,7 +64,7 @@ def apps_running_in_month(application: DataFrame, products: DataFrame) -> DataFr
     day) plus a running sum inside the day (a window per day), so no month
     name becomes a single window partition.
     """
-    groups = (_with_month(application).join(products, "product_id")
+    groups = (_with_month(application, calendar).join(products, "product_id")
               .groupBy("month", "app_date", "app_value")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("app_value").alias("v")))
     days = groups.groupBy("month", "app_date").agg(F.sum("n").alias("day_n"), F.sum("v").alias("day_v"))
@@ -84,12 +85,13 @@ def apps_running_in_month(application: DataFrame, products: DataFrame) -> DataFr
                     (F.col("run_v") + F.col("off_v")).cast("bigint").alias("ac_app_res")))
 
 
-def apps_cumulative_by_month(application: DataFrame) -> DataFrame:
-    """Monthly totals accumulated over month names in alphabetical order.
+def apps_cumulative_by_month(application: DataFrame, calendar: bool = False) -> DataFrame:
+    """Monthly totals accumulated over month names in alphabetical order
+    (with ``calendar``: over ``yyyy-MM`` months in date order).
 
-    At most twelve rows reach the ordered window.
+    Only one row per month reaches the ordered window.
     """
-    monthly = (_with_month(application).groupBy("month")
+    monthly = (_with_month(application, calendar).groupBy("month")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("app_value").alias("v")))
     w = Window.orderBy(F.col("month").asc_nulls_last())
     return monthly.select("month", F.sum("n").over(w).cast("bigint").alias("ac_qnt_app_res"),

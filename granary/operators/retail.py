@@ -155,17 +155,19 @@ def kpi_measures(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
-def store_kpi_mart(sales: DataFrame, coupons: DataFrame, traffic: DataFrame) -> DataFrame:
+def store_kpi_mart(sales: DataFrame, coupons: DataFrame, traffic: DataFrame, fill_missing: bool = False) -> DataFrame:
     """``(sales LEFT JOIN coupons) RIGHT JOIN traffic`` on the store, with the ratios.
 
     One row per traffic store; a store without traffic drops out; a traffic
     store without sales has NULL ``plant`` and sales measures. All three inputs
     are one row per store, so these joins are small.
     """
-    return kpi_measures(_join_kpi(sales, coupons, traffic, []))
+    joined = _join_kpi(sales, coupons, traffic, [], fill_missing)
+    return kpi_measures(joined)
 
 
-def _join_kpi(sales: DataFrame, coupons: DataFrame, traffic: DataFrame, keys: list[str]) -> DataFrame:
+def _join_kpi(sales: DataFrame, coupons: DataFrame, traffic: DataFrame, keys: list[str],
+              fill_missing: bool = False) -> DataFrame:
     s, c, t = sales.alias("s"), coupons.alias("c"), traffic.alias("t")
 
     def on(a, b):
@@ -175,11 +177,17 @@ def _join_kpi(sales: DataFrame, coupons: DataFrame, traffic: DataFrame, keys: li
         return cond
     # Plain equality, as in SQL: a NULL store code matches nothing.
     joined = s.join(c, on("s", "c"), "left").join(t, on("s", "t"), "right")
+    plant, calc, qty = F.col("s.plant"), F.col("c.coupon_calc"), F.col("c.coup_qty")
+    if fill_missing:
+        # The store code comes from traffic when sales lack it; no coupons count as 0.
+        plant = F.coalesce(plant, F.col("t.plant"))
+        calc = F.coalesce(calc, F.lit(0).cast("decimal(38,6)"))
+        qty = F.coalesce(qty, F.lit(0).cast("bigint"))
     return joined.select(*[F.col(f"t.{k}").alias(k) for k in keys],
-                         F.col("s.plant").alias("plant"), F.col("s.rev").alias("rev"),
-                         F.col("c.coupon_calc").alias("coupon_calc"), F.col("s.mat_qty").alias("mat_qty"),
+                         plant.alias("plant"), F.col("s.rev").alias("rev"),
+                         calc.alias("coupon_calc"), F.col("s.mat_qty").alias("mat_qty"),
                          F.col("s.bill_qty").alias("bill_qty"), F.col("t.traffic").alias("traffic"),
-                         F.col("c.coup_qty").alias("coup_qty"))
+                         qty.alias("coup_qty"))
 
 
 def store_kpi_by_month(bills_item: DataFrame, bills_head: DataFrame, coupons: DataFrame, promos: DataFrame,
@@ -199,11 +207,11 @@ def store_kpi_by_month(bills_item: DataFrame, bills_head: DataFrame, coupons: Da
 
 def store_kpi_for_range(bills_item: DataFrame, bills_head: DataFrame, coupons: DataFrame,
                         promos: DataFrame, traffic: DataFrame,
-                        date_from: str | dt.date, date_to: str | dt.date) -> DataFrame:
+                        date_from: str | dt.date, date_to: str | dt.date, fill_missing: bool = False) -> DataFrame:
     """The KPI mart for one inclusive date range, from the raw sources."""
     return store_kpi_mart(store_sales(bills_item, bills_head, date_from, date_to),
                           coupon_discounts(coupons, bills_item, promos, date_from, date_to),
-                          store_traffic(traffic, date_from, date_to))
+                          store_traffic(traffic, date_from, date_to), fill_missing)
 
 
 def store_daily_conversion(bills_head: DataFrame, traffic: DataFrame) -> DataFrame:

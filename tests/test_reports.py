@@ -78,3 +78,11 @@ def test_applications_month_merge_and_decades(spark):
     assert cum == [("april    ", 2, 12), ("january  ", 5, 15)]
     run = sorted(tuple(r) for r in A.apps_running_in_month(apps, products).collect())
     assert run == [("april    ", 1, 5), ("april    ", 2, 12), ("january  ", 3, 3)]
+
+
+def test_applications_calendar_months(spark):
+    d = dt.date
+    apps = spark.createDataFrame([(1, 1, 1, d(2020, 4, 3), 5), (2, 1, 2, d(2021, 4, 9), 7), (3, 1, 1, d(2021, 1, 2), 1)],
+                                 "id int, product_id int, client_id int, app_date date, app_value long")
+    cum = [tuple(r) for r in A.apps_cumulative_by_month(apps, calendar=True).orderBy("month").collect()]
+    assert cum == [("2020-04", 1, 5), ("2021-01", 2, 6), ("2021-04", 3, 13)]

@@ -53,3 +53,18 @@ def test_missing_sides_and_zero_traffic(spark):
     assert a.plant == "A" and a.coupon_calc is None and a.trnvr_w_disc is None
     assert a.koef_conve is None and a.rev_by_client == Decimal("0") and a.perc_promo_mat is None
     assert b.plant is None and b.rev is None and b.rev_by_client is None
+
+
+def test_fill_missing_takes_store_from_traffic(spark):
+    D = dt.date(2021, 1, 10)
+    items = spark.createDataFrame([(1, 1, 1, 2, Decimal("5.00"), D)],
+                                  "billnum long, billitem long, material long, qty long, rpa_sat decimal(17,2), calday date")
+    heads = spark.createDataFrame([(1, "A", D)], "billnum long, plant string, calday date")
+    coupons = spark.createDataFrame([], "plant string, c_num string, id_promo string, material string, billnum long")
+    promos = spark.createDataFrame([], "id_promo string, promo_type string, material long, promo_amount int")
+    traffic = spark.createDataFrame([("A", "10.01.2021", 4), ("B", "10.01.2021", 4)], "plant string, date string, quantity int")
+    rows = {r.plant: r for r in R.store_kpi_for_range(items, heads, coupons, promos, traffic, "2021-01-01",
+                                                       "2021-01-31", fill_missing=True).collect()}
+    assert set(rows) == {"A", "B"}
+    assert rows["A"].coupon_calc == 0 and rows["A"].trnvr_w_disc == Decimal("5.00") and rows["A"].coup_qty == 0
+    assert rows["B"].rev is None
