@@ -182,3 +182,26 @@ def test_timestamp_text_in_fingerprints(spark):
     row = df.select(norm(F.col("a"), TimestampType()).alias("a"), norm(F.col("b"), TimestampType()).alias("b"),
                     norm(F.col("c"), TimestampType()).alias("c")).collect()[0]
     assert (row.a, row.b, row.c) == ("2024-01-01 05:00:00.12+00", "2024-01-01 05:00:00+00", "")
+
+
+def test_run_stopped_midway_is_repeated_without_duplicates(spark):
+    folder = data_dir("sf0.001")
+    root = PV.run_folder(spark, "vault-resume")
+    sources = PV.read_sources(spark, folder)
+    runs = PV.STANDARD_RUNS
+    for run in runs[:2]:
+        PV.vault_run(spark, sources, root, run.run_ts)
+    # The third run stops after staging and the hubs: no links, satellites or log row yet.
+    staged = PV.stage_run(spark, sources, root, runs[2].run_ts, log=False)
+    for spec in V.HUBS:
+        src = staged[spec.source]
+        path = PV.vault_path(root, spec.table)
+        hub = PV.store.read_or_empty(spark, path, V.hub_schema(spec, src.schema[spec.business_key].dataType))
+        PV.store.append(V.hub_new_rows(hub, src, spec), path)
+    assert PV.marks_for(spark, root)["stg.flights"] == runs[1].run_ts
+    for run in runs[2:]:
+        PV.vault_run(spark, sources, root, run.run_ts)
+    for table in V.VAULT_TABLES:
+        stored = PV.vault_table(spark, root, table)
+        replay = REPORTS[table](spark, folder)
+        assert rows_of(stored.select(*replay.columns)) == rows_of(replay), table
