@@ -142,7 +142,7 @@ def vault_run(spark: SparkSession, sources: dict[str, DataFrame], root: str, run
     load_log_append(spark, root, [s.stage_table for s in S.SOURCES.values()], run_ts)
 
 
-def vault_table(spark: SparkSession, root: str, table: str, staged_schema: T.StructType | None = None) -> DataFrame:
+def vault_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A vault table as users see it; satellites with ``loadenddate`` derived."""
     spec = V.SPECS[table]
     df = spark.read.parquet(vault_path(root, table))

@@ -19,6 +19,7 @@ from granary.functions.dates import as_date, parse_day_text
 from granary.functions.text import integer_text, store_code
 from granary.operators import retail
 from granary.session import run_folder
+from granary.sources import jdbc
 from granary.sources import partitions as PT
 from granary.sources.store import list_names
 from granary.sources.tables import read_table
@@ -71,6 +72,19 @@ def load_traffic_months(raw: DataFrame, month_from: str | dt.date, month_to: str
     return rows.withColumn(PT.PART, F.trunc("day", "month"))
 
 
+def read_traffic_source(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                        month_from: str | dt.date, month_to: str | dt.date) -> DataFrame:
+    """Visitor frames of ``[month_from, month_to)`` read from the store database.
+
+    The remote table is read once with declared types, one partition per month
+    (the month is selected at the source from the fixed positions of the day
+    text); credentials go in ``properties`` and never appear in the result.
+    """
+    preds = jdbc.day_text_month_predicates("date", as_date(month_from), as_date(month_to))
+    raw = jdbc.jdbc_scan(spark, url, table, schemas.TRAFFIC_RAW, properties, predicates=preds)
+    return load_traffic_months(raw, month_from, month_to)
+
+
 def mart_table_name(date_from: str | dt.date, date_to: str | dt.date) -> str:
     return f"s_fin_rep_{as_date(date_from):%Y%m%d}_{as_date(date_to):%Y%m%d}"
 
