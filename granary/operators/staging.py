@@ -128,16 +128,37 @@ def changed_since_mark(current: DataFrame) -> DataFrame:
 
 
 def incremental_extract(states: DataFrame, keys: list[str], run_ts: dt.datetime, mark: dt.datetime) -> DataFrame:
-    """Changed-or-deleted source rows current at ``run_ts`` since ``mark``, source columns only."""
+    """Changed-or-deleted source rows current at ``run_ts`` since ``mark``, source columns only.
+
+    Only the history of keys changed since the mark is aggregated.
+    """
     cols = states.columns
-    return changed_since_mark(current_states(states, keys, [Run(run_ts, mark)])).select(*cols)
+    visible = states.filter(F.col("last_update") <= ntz_literal(run_ts))
+    visible = visible.join(delta_keys(visible, keys, mark), keys, "left_semi")
+    return changed_since_mark(current_states(visible, keys, [Run(run_ts, mark)])).select(*cols)
+
+
+def delta_keys(states: DataFrame, keys: list[str], mark: dt.datetime) -> DataFrame:
+    """Keys with a state changed or deleted at or after ``mark``.
+
+    Only these keys can be staged by a run with that mark or a later one: the
+    state current at such a run passes the mark itself. The filter is a plain
+    predicate on the source columns, so it reaches the source.
+    """
+    m = ntz_literal(mark)
+    return states.filter((F.col("last_update") >= m) | (F.col("deleted") >= m)).select(*keys).distinct()
 
 
 def stage(states: DataFrame, spec: SourceSpec, runs: list[Run]) -> DataFrame:
     """Staged rows of one source for the given runs: delta (or full snapshot), hash keys,
     ``loaddate`` and ``recordsource``."""
     cols = states.columns
-    current = current_states(states, list(spec.keys), runs)
+    latest_run = max(r.run_ts for r in runs)
+    visible = states.filter(F.col("last_update") <= ntz_literal(latest_run))
+    if not spec.full_snapshot:
+        visible = visible.join(delta_keys(visible, list(spec.keys), min(r.mark for r in runs)),
+                               list(spec.keys), "left_semi")
+    current = current_states(visible, list(spec.keys), runs)
     if not spec.full_snapshot:
         current = changed_since_mark(current)
     staged = current
