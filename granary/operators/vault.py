@@ -156,32 +156,34 @@ def _batch_per_run(staged: DataFrame, spec: SatSpec) -> DataFrame:
                                                     *spec.payload]])
 
 
-def sat_new_events(log: DataFrame, staged: DataFrame, spec: SatSpec) -> DataFrame:
+def sat_new_events(log: DataFrame | None, staged: DataFrame, spec: SatSpec) -> DataFrame:
     """Events to append to a satellite log for a staged batch.
 
     Per key, in ``loaddate`` order, a non-deleted row opens a version when the
     key has no open version or the open one has another fingerprint (for an
     effectivity satellite: another link); a deleted row writes a tombstone when
-    a version is open. Only keys of the batch are read from the log.
+    a version is open. Only keys of the batch are read from the log; ``log``
+    None means nothing is stored yet.
     """
     batch = _batch_per_run(staged, spec)
-    keys = batch.select(spec.key).distinct()
-    latest = (log.join(keys, spec.key, "left_semi").groupBy(spec.key)
-              .agg(F.max(F.struct("loaddate", (~F.col("tombstone")).alias("open"), "hashdiff")).alias("_l"))
-              .select(spec.key, F.col("_l.loaddate").alias("loaddate"), F.col("_l.open").alias("open"),
-                      F.col("_l.hashdiff").alias("hashdiff")))
-    fresh = (batch.join(latest.select(spec.key, F.col("loaddate").alias("_last")), spec.key, "left")
-             .filter(F.col("_last").isNull() | (F.col("loaddate") > F.col("_last"))).drop("_last"))
     payload_cols = [*([spec.link] if spec.effectivity else []), *spec.payload]
-    prior = latest.select(spec.key, "loaddate", "hashdiff", F.col("open"), F.lit(True).alias("_prior"),
-                          F.lit(False).alias("is_deleted"), *[F.lit(None).alias(c) for c in payload_cols])
-    rows = fresh.select(spec.key, "loaddate", "hashdiff", (~F.col("is_deleted")).alias("open"),
+    rows = batch.select(spec.key, "loaddate", "hashdiff", (~F.col("is_deleted")).alias("open"),
                         F.lit(False).alias("_prior"), "is_deleted", *payload_cols)
-    seq = rows.unionByName(prior, allowMissingColumns=False)
+    if log is not None:
+        keys = batch.select(spec.key).distinct()
+        latest = (log.join(keys, spec.key, "left_semi").groupBy(spec.key)
+                  .agg(F.max(F.struct("loaddate", (~F.col("tombstone")).alias("open"), "hashdiff")).alias("_l"))
+                  .select(spec.key, F.col("_l.loaddate").alias("loaddate"), F.col("_l.open").alias("open"),
+                          F.col("_l.hashdiff").alias("hashdiff")))
+        rows = (rows.join(latest.select(spec.key, F.col("loaddate").alias("_last")), spec.key, "left")
+                .filter(F.col("_last").isNull() | (F.col("loaddate") > F.col("_last"))).drop("_last"))
+        prior = latest.select(spec.key, "loaddate", "hashdiff", F.col("open"), F.lit(True).alias("_prior"),
+                              F.lit(False).alias("is_deleted"), *[F.lit(None).alias(c) for c in payload_cols])
+        rows = rows.unionByName(prior)
     w = Window.partitionBy(spec.key).orderBy("loaddate")
     prev_open = F.coalesce(F.lag("open").over(w), F.lit(False))
     prev_hash = F.lag("hashdiff").over(w)
-    flagged = seq.select("*", prev_open.alias("_prev_open"), prev_hash.alias("_prev_hash")).filter(~F.col("_prior"))
+    flagged = rows.select("*", prev_open.alias("_prev_open"), prev_hash.alias("_prev_hash")).filter(~F.col("_prior"))
     opens = ~F.col("is_deleted") & (~F.col("_prev_open") | ~F.col("_prev_hash").eqNullSafe(F.col("hashdiff")))
     closes = F.col("is_deleted") & F.col("_prev_open")
     events = flagged.filter(opens | closes)

@@ -127,7 +127,7 @@ def load_vault(spark: SparkSession, staged: dict[str, DataFrame], root: str) ->
     def sat(spec):
         src = staged[spec.source]
         path = vault_path(root, spec.table)
-        table = store.read_or_empty(spark, path, V.sat_log_schema(spec, src.schema))
+        table = spark.read.parquet(path) if store.exists(spark, path) else None
         return lambda: store.append(V.sat_new_events(table, src, spec), path)
 
     _all([hub(s) for s in V.HUBS])
@@ -231,9 +231,23 @@ def hash_diff(spark: SparkSession, folder: str) -> DataFrame:
     return with_hash_diff(src, attrs, "flightshashdiff").select("flight_id", "last_update", "flightshashdiff")
 
 
-def _hub_report(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def staged_history_tables(spark: SparkSession, folder: str, sources: list[str]) -> dict[str, DataFrame]:
+    """Stage the standard schedule of each source once into a new folder and read it back.
+
+    Reports that need several vault tables of one source reuse the written
+    batch instead of recomputing it, and their plans start from a table.
+    """
+    root = run_folder(spark, "staged-history")
+
+    def task(src):
+        return lambda: store.replace(_staged_history(spark, folder, src), stage_path(root, src))
+    _all([task(src) for src in sources])
+    return {src: spark.read.parquet(stage_path(root, src)) for src in sources}
+
+
+def _hub_report(spark: SparkSession, folder: str, table: str, staged: DataFrame | None = None) -> DataFrame:
     spec = V.SPECS[table]
-    staged = _staged_history(spark, folder, spec.source)
+    staged = staged if staged is not None else _staged_history(spark, folder, spec.source)
     return V.hub_new_rows(_empty_hub(spark, spec, staged), staged, spec)
 
 
@@ -243,11 +257,10 @@ def _link_report(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return V.link_new_rows(spark.createDataFrame([], V.link_schema(spec)), staged, spec)
 
 
-def _sat_report(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def _sat_report(spark: SparkSession, folder: str, table: str, staged: DataFrame | None = None) -> DataFrame:
     spec = V.SPECS[table]
-    staged = _staged_history(spark, folder, spec.source)
-    empty = spark.createDataFrame([], V.sat_log_schema(spec, staged.schema))
-    return V.satellite_history(V.sat_new_events(empty, staged, spec), spec)
+    staged = staged if staged is not None else _staged_history(spark, folder, spec.source)
+    return V.satellite_history(V.sat_new_events(None, staged, spec), spec)
 
 
 def hub_aircrafts(spark, folder):
@@ -380,17 +393,19 @@ def vault_full_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def vault_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """Per flight and standard run time, the valid version of each of the three flight satellites."""
-    sats = {"satflights": sat_flights, "satflightsdeparturedate": sat_flights_departure_date,
-            "satflightsarrivaldate": sat_flights_arrival_date}
-    histories = {name: fn(spark, folder) for name, fn in sats.items()}
-    return V.point_in_time(hub_flights(spark, folder), "hubflightshashkey", histories,
+    flights = staged_history_tables(spark, folder, ["flights"])["flights"]
+    sats = ["satflights", "satflightsdeparturedate", "satflightsarrivaldate"]
+    histories = {name: _sat_report(spark, folder, name, flights) for name in sats}
+    return V.point_in_time(_hub_report(spark, folder, "hubflights", flights), "hubflightshashkey", histories,
                            [r.run_ts for r in STANDARD_RUNS])
 
 
 def satellite_changes_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Versions opened and ended per satellite and standard run."""
     runs = spark.createDataFrame([(r.run_ts,) for r in STANDARD_RUNS], "run_ts timestamp_ntz")
-    parts = [V.changes_by_run(_sat_report(spark, folder, spec.table), spec.table, runs) for spec in V.SATELLITES]
+    staged = staged_history_tables(spark, folder, sorted({spec.source for spec in V.SATELLITES}))
+    parts = [V.changes_by_run(_sat_report(spark, folder, spec.table, staged[spec.source]), spec.table, runs)
+             for spec in V.SATELLITES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
