@@ -155,9 +155,11 @@ def stage(states: DataFrame, spec: SourceSpec, runs: list[Run]) -> DataFrame:
     cols = states.columns
     latest_run = max(r.run_ts for r in runs)
     visible = states.filter(F.col("last_update") <= ntz_literal(latest_run))
-    if not spec.full_snapshot:
-        visible = visible.join(delta_keys(visible, list(spec.keys), min(r.mark for r in runs)),
-                               list(spec.keys), "left_semi")
+    earliest_mark = min(r.mark for r in runs)
+    # From the initial mark almost every key has a change, so the restriction would cost a pass and save
+    # nothing; incremental runs use it.
+    if not spec.full_snapshot and earliest_mark > INITIAL_MARK:
+        visible = visible.join(delta_keys(visible, list(spec.keys), earliest_mark), list(spec.keys), "left_semi")
     current = current_states(visible, list(spec.keys), runs)
     if not spec.full_snapshot:
         current = changed_since_mark(current)
