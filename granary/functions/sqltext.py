@@ -1,4 +1,4 @@
-"""SQL text helpers used to state reference queries for the jobs (DuckDB dialect)."""
+"""SQL text helpers for the statements that restate the jobs' results (DuckDB dialect)."""
 
 from __future__ import annotations
 
