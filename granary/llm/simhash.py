@@ -24,6 +24,8 @@ from granary.llm.common import connected_components, stash, text_slices, whole_t
 
 # Fingerprints from which bit correlations and candidate counts are estimated.
 SAMPLE = 4096
+# Sending a row to a partition costs as much as checking this many candidates.
+ROW_COST = 10
 
 
 def fingerprint(text: bytes, shingle: int = 3) -> int:
@@ -103,7 +105,7 @@ def plan_partitions(sample: np.ndarray, total: int, distance: int) -> list[tuple
             for t in range(distance + 1):
                 probes = sum(math.comb(width, k) for k in range(t + 1))
                 match = max((apart <= t).mean() if len(apart) else 0.0, probes / 2.0 ** width)
-                row.append(total * (probes + 1) + total * total / 2 * match)
+                row.append(ROW_COST * total * (probes + 1) + total * total / 2 * match)
             costs.append(row)
         cost, thresholds = allot(costs, distance)
         options.append((cost, [(m, t) for m, t in zip(masks, thresholds) if t >= 0]))
