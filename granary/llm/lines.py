@@ -19,33 +19,42 @@ BLOCKS = 4
 # Fingerprints further apart than this are not worth an edit distance.
 MAX_BITS = 12
 SIMILARITY = 0.8
-# Four 16-bit counters in one number: a word adds to all four at once.
+# Four 16-bit counters in one number: a word pair adds to all four at once.
 _LANES = 0x0001000100010001
 
 
-def _normal(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+def _words(line: Column) -> Column:
+    """Lower-case words between blanks and tabs."""
+    return F.array_remove(F.split(F.translate(F.lower(line), "\t\r", "  "), " "), "")
+
+
+def _pairs(words: Column) -> Column:
+    """Hashes of all pairs of neighbouring words; of the word itself if it stands alone."""
+    count = F.greatest(F.size(words) - 1, F.least(F.size(words), F.lit(1)))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b))
 
 
 def _word_string(line: Column) -> Column:
     """One character per word of a line (one of 4096, by hash), so that edits are counted in words."""
-    return F.array_join(F.transform(F.split(line, " "), lambda word: F.decode(
+    return F.array_join(F.transform(_words(line), lambda word: F.decode(
         F.unhex(F.concat(F.lit("4"), F.substring(F.md5(word.cast("binary")), 1, 3))), "UTF-16BE")), "")
 
 
 def _fingerprint(sums: list[Column], words: Column) -> Column:
-    """SimHash from packed bit counts: a bit is set if more than half of the words have it."""
+    """SimHash from packed bit counts: a bit is set if more than half of the word pairs have it."""
     bits = (F.shiftleft((F.shiftright(total, 16 * lane).bitwiseAND(0xFFFF) * 2 > words).cast("long"), 16 * lane + shift)
             for shift, total in enumerate(sums) for lane in range(4))
     return reduce(Column.bitwiseOR, bits)
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """``(id, line, same, print, size)`` of every line with words: its number, exact hash, SimHash and length."""
+    """``(id, line, same, print, size)`` of every line with words: its number, exact hash, SimHash and number of words."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.withColumn("text", _normal(F.col("text"))).where("text != ''")
-    words = lines.select("id", "line", F.xxhash64("text").alias("same"), F.length("text").alias("size"),
-                         F.explode(F.split("text", " ")).alias("word")).withColumn("word", F.xxhash64("word"))
+    lines = lines.select("id", "line", _words(F.col("text")).alias("words"))
+    # The line itself must not be copied to every word pair.
+    lines = lines.select("id", "line", F.xxhash64("words").alias("same"), F.size("words").alias("size"),
+                         _pairs(F.col("words")).alias("words"))
+    words = lines.select("id", "line", "same", "size", F.explode("words").alias("word"))
     sums = [F.sum(F.shiftright("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)]
     counted = words.groupBy("id", "line", "same", "size").agg(F.count("*").alias("n"), *sums)
     return counted.select("id", "line", "same", "size",
@@ -82,7 +91,7 @@ def remove_near_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: s
     wanted = near.select(F.col("a_first").alias("at")).union(near.select("b_first")).distinct()
     found = (texts.join(wanted.groupBy(F.col("at.id").alias("id")).agg(F.collect_list("at.line").alias("at")), "id")
              .select("id", F.explode("at").alias("line"), F.split("text", "\n").alias("lines"))
-             .select(F.struct("id", "line").alias("at"), _word_string(_normal(F.get("lines", F.col("line")))).alias("line")))
+             .select(F.struct("id", "line").alias("at"), _word_string(F.get("lines", F.col("line"))).alias("line")))
     found = stash(found, "near-texts")
     longest = F.greatest(F.length("one"), F.length("other"))
     close = (near.join(found.select(F.col("at").alias("a_first"), F.col("line").alias("one")), "a_first")
