@@ -28,7 +28,7 @@ from granary.llm.common import text_slices, whole_text
 # A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 17
 # Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 400_000
 
 BLOCKS = ("shard int, start long, n_ids long, bits int, payload binary, "
           "doc_ids array<long>, doc_tokens array<long>")
