@@ -140,7 +140,9 @@ def corpus_samples(docs: DataFrame, examples: int = 2000, id_col: str = "doc_id"
     in, are random strings.
     """
     rows = docs.select(F.col(id_col).cast("string").alias("id"), whole_text(text_col).alias("text"))
-    picked = rows.orderBy(F.xxhash64("id")).limit(examples)
+    # The ids are picked before any text moves; there are at most ``examples``.
+    ids = rows.select("id").orderBy(F.xxhash64("id")).limit(examples)
+    picked = rows.join(F.broadcast(ids), "id")
     words = picked.select(F.explode(F.regexp_extract_all(
         "text", F.lit(r"(?<![A-Za-z0-9+/_-])[A-Za-z_-]{8,}(?![A-Za-z0-9+/_-])"), F.lit(0))).alias("value"),
         F.lit(False).alias("random"))
