@@ -130,7 +130,7 @@ def near_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
     """
     total = prints.count()
     sample = prints.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).collect()
-    plan = plan_partitions(np.array([r[0] for r in sample], np.int64).view(np.uint64), total, distance)
+    plan = plan_partitions(np.array([r[0] for r in sample] or [0], np.int64).view(np.uint64), total, distance)
 
     def keyed(near: bool) -> DataFrame:
         keys = []
