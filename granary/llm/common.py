@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from granary.session import run_folder
 
 # Text bytes handled at a time inside a task; a single longer text is handled alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def stash(df: DataFrame, name: str) -> DataFrame:
