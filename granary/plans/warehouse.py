@@ -224,13 +224,11 @@ def traffic_source_load(spark: SparkSession, folder: str) -> DataFrame:
 def remote_schema_import(spark: SparkSession, folder: str) -> DataFrame:
     """Register every table of a folder as a view by its name; list names, columns and rows."""
     names = [n[: -len(".parquet")] for n in list_names(spark, folder) if n.endswith(".parquet")]
-    prefix = f"src_{uuid.uuid4().hex[:6]}_"
     parts = []
     for n in names:
-        view = prefix + n
-        read_table(spark, folder, n).createOrReplaceTempView(view)
-        parts.append(spark.sql(f"SELECT '{n}' AS table_name, {len(spark.table(view).columns)} AS n_columns, "
-                               f"count(*) AS n_rows FROM {view}"))
+        read_table(spark, folder, n).createOrReplaceTempView(n)
+        parts.append(spark.sql(f"SELECT '{n}' AS table_name, {len(spark.table(n).columns)} AS n_columns, "
+                               f"count(*) AS n_rows FROM `{n}`"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
