@@ -28,12 +28,6 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.lower(line), "\t\r", "  "), " "), "")
 
 
-def _pairs(words: Column) -> Column:
-    """Hashes of all pairs of neighbouring words; of the word itself if it stands alone."""
-    count = F.greatest(F.size(words) - 1, F.least(F.size(words), F.lit(1)))
-    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b))
-
-
 def _word_string(line: Column) -> Column:
     """One character per word of a line (one of 4096, by hash), so that edits are counted in words."""
     return F.array_join(F.transform(_words(line), lambda word: F.decode(
@@ -50,11 +44,14 @@ def _fingerprint(sums: list[Column], words: Column) -> Column:
 def line_table(docs: DataFrame) -> DataFrame:
     """``(id, line, same, print, size)`` of every line with words: its number, exact hash, SimHash and number of words."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("id", "line", _words(F.col("text")).alias("words"))
-    # The line itself must not be copied to every word pair.
-    lines = lines.select("id", "line", F.xxhash64("words").alias("same"), F.size("words").alias("size"),
-                         _pairs(F.col("words")).alias("words"))
-    words = lines.select("id", "line", "same", "size", F.explode("words").alias("word"))
+    lines = lines.select("id", "line", F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)).alias("words"))
+    size = F.size("words")
+    # Each word with the one after it; the last word stands alone.
+    pairs = F.arrays_zip(F.col("words").alias("one"), F.slice("words", 2, F.greatest(size, F.lit(1))).alias("next"))
+    lines = lines.select("id", "line", F.xxhash64("words").alias("same"), size.alias("size"), pairs.alias("pairs"))
+    # The outer form: for the plain one Spark would add a filter that splits every line again.
+    words = (lines.select("id", "line", "same", "size", F.inline_outer("pairs").alias("one", "next")).where("one IS NOT NULL")
+             .select("id", "line", "same", "size", F.xxhash64("one", "next").alias("word")))
     sums = [F.sum(F.shiftright("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)]
     counted = words.groupBy("id", "line", "same", "size").agg(F.count("*").alias("n"), *sums)
     return counted.select("id", "line", "same", "size",
