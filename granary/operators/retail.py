@@ -35,11 +35,12 @@ def _in_range(col: Column, date_from, date_to) -> Column:
 
 
 def _sales(items: DataFrame, bills_head: DataFrame, keys: list[str]) -> DataFrame:
-    lines = (items.filter(F.col("billnum").isNotNull())
+    # Both sides are spread by receipt once; grouping and joining then need no further shuffle.
+    lines = (items.filter(F.col("billnum").isNotNull()).repartition("billnum")
              .groupBy(*keys, "billnum")
              .agg(F.sum("rpa_sat").alias("rev_b"), F.sum("qty").alias("qty_b")))
     heads = (bills_head
-             .filter(F.col("billnum").isNotNull())
+             .filter(F.col("billnum").isNotNull()).repartition("billnum")
              .groupBy(store_code(F.col("plant")).alias("plant"), "billnum")
              .agg(F.count(F.lit(1)).alias("n_head")))
     return (heads.join(lines, "billnum")

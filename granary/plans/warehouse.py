@@ -116,32 +116,51 @@ def retail_refresh_job(spark: SparkSession, src: dict[str, DataFrame], root: str
                        date_from: str | dt.date = DATE_FROM, date_to: str | dt.date = DATE_TO) -> DataFrame:
     """Reload months of the facts and the small tables whole, then store the mart.
 
+    A fact table that does not exist yet is first filled with all other months:
+    a receipt's lines may be dated in another month than its header. Headers
+    without a day belong to the mart too and are replaced on every run.
     Returns rows per target: rows loaded for facts and small tables, mart rows.
     """
     db = database
-    targets = {"bills_head": schemas.BILLS_HEAD, "bills_item": schemas.BILLS_ITEM, "traffic": schemas.TRAFFIC}
-    for name, schema in targets.items():
+    months = PT.reload_months(date_from, date_to)
+    facts = {"bills_head": (src["bills_head"], schemas.BILLS_HEAD, "calday"),
+             "bills_item": (src["bills_item"], schemas.BILLS_ITEM, "calday"),
+             "traffic": (typed_traffic(src["traffic"]), schemas.TRAFFIC, "date")}
+    for name, (rows, schema, day) in facts.items():
         if not spark.catalog.tableExists(f"{db}.{name}"):
             PT.create_month_table(spark, f"{db}.{name}", schema, f"{root}/{name}")
+            inside = F.coalesce(F.trunc(day, "month").isin(months), F.lit(False))
+            PT.load_months(rows.where(~inside), f"{db}.{name}", day)
+            PT.analyze(spark, f"{db}.{name}")
+        elif name == "bills_head":
+            PT.load_months(rows.where(F.col(day).isNull()), f"{db}.{name}", day)
     for name, schema in {"coupons": schemas.COUPONS, "promos": schemas.PROMOS}.items():
         if not spark.catalog.tableExists(f"{db}.{name}"):
             PT.create_table(spark, f"{db}.{name}", schema, f"{root}/{name}")
     counts = [
-        ("bills_head", PT.partition_reload(src["bills_head"], f"{db}.bills_head", "calday", date_from, date_to)),
-        ("bills_item", PT.partition_reload(src["bills_item"], f"{db}.bills_item", "calday", date_from, date_to)),
-        ("traffic", PT.partition_reload(typed_traffic(src["traffic"]), f"{db}.traffic", "date", date_from, date_to)),
+        *((name, PT.partition_reload(rows, f"{db}.{name}", day, date_from, date_to))
+          for name, (rows, _, day) in facts.items()),
         ("coupons", full_reload(spark, typed_coupons(src["coupons"]), f"{db}.coupons")),
         ("promos", full_reload(spark, src["promos"], f"{db}.promos")),
     ]
-    for name in targets:
-        PT.analyze(spark, f"{db}.{name}")
-    mart = retail.store_kpi_for_range(*(spark.table(f"{db}.{n}") for n in
-                                        ["bills_item", "bills_head", "coupons", "promos", "traffic"]),
-                                      date_from, date_to)
-    counts.append(materialize_mart(spark, mart, db, root, date_from, date_to))
+    for name in facts:
+        PT.analyze_months(spark, f"{db}.{name}", months)
+    counts.append(materialize_mart(spark, warehouse_mart(spark, db, date_from, date_to), db, root, date_from, date_to))
     return _counts(spark, counts)
 
 
+def warehouse_mart(spark: SparkSession, database: str, date_from: str | dt.date, date_to: str | dt.date) -> DataFrame:
+    """The KPI mart from a warehouse's tables, reading only the range's months of lines and visitors.
+
+    Headers are read whole, since a receipt's header may be dated in another month.
+    """
+    first, last = as_date(date_from).replace(day=1), as_date(date_to)
+    items, traffic = (spark.table(f"{database}.{name}").where(F.col(PT.PART).between(F.lit(first), F.lit(last)))
+                      for name in ("bills_item", "traffic"))
+    heads, coupons, promos = (spark.table(f"{database}.{name}") for name in ("bills_head", "coupons", "promos"))
+    return retail.store_kpi_for_range(items, heads, coupons, promos, traffic, date_from, date_to)
+
+
 # Jobs over a folder of source tables -------------------------------------
 
 def retail_refresh(spark: SparkSession, folder: str) -> DataFrame:

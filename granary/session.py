@@ -8,7 +8,6 @@ time from real sizes.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,7 +67,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one job run inside the shared checkpoint folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"

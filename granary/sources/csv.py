@@ -8,10 +8,12 @@ string; a sentinel ``nullValue`` that never occurs in data keeps the two apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from granary.session import run_folder
+
 # Never present in extracts; only unquoted empty fields become NULL.
 NULL_SENTINEL = "\u0000"
 CORRUPT = "_corrupt_record"
@@ -31,31 +33,43 @@ class RejectLimitReached(RuntimeError):
     """Too many malformed lines in one load."""
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read an extract by position into ``schema``; any malformed line fails the read."""
-    opts = {**READ_OPTIONS, "header": str(header).lower(), "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**opts).csv(path)
+def _options(header: bool, mode: str) -> dict[str, str]:
+    return {**READ_OPTIONS, "header": str(header).lower(), "mode": mode}
 
 
-def malformed_count(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> int:
-    """Number of malformed lines (wrong field count or a value not of its type) of the whole load."""
-    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    opts = {**READ_OPTIONS, "header": str(header).lower(), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    raw = spark.read.schema(with_corrupt).options(**opts).csv(path)
-    # Every column is referenced, so the parser converts (and checks) every field.
-    every = F.max(F.xxhash64(*[F.col(f.name) for f in schema.fields]))
-    row = raw.agg(F.count_if(F.col(CORRUPT).isNotNull()).alias("bad"), every.alias("_all")).collect()[0]
-    return int(row["bad"])
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    Spark parses only the columns that a query needs. Storing every column
+    checks every field, whatever is asked of the result later.
+    """
+    path = run_folder(rows.sparkSession, "extract")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+    """Read an extract by position into ``schema``; any malformed line fails this call."""
+    return _stored(spark.read.schema(schema).options(**_options(header, "FAILFAST")).csv(path))
 
 
 def csv_scan_reject_limit(spark: SparkSession, path: str, schema: T.StructType, limit: int = 10,
                           header: bool = True) -> DataFrame:
-    """Well-formed lines of an extract; fails when the malformed lines of the load reach ``limit``."""
-    bad = malformed_count(spark, path, schema, header)
+    """Well-formed lines of an extract; fails when the malformed lines of the load reach ``limit``.
+
+    A line is malformed if its number of fields is wrong or a value is not of
+    its type. They are counted in the pass that stores the others.
+    """
+    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
+    raw = (spark.read.schema(with_corrupt).options(**_options(header, "PERMISSIVE"))
+           .option("columnNameOfCorruptRecord", CORRUPT).csv(path))
+    seen = Observation("malformed lines")
+    raw = raw.observe(seen, F.count_if(F.col(CORRUPT).isNotNull()).alias("bad"))
+    good = _stored(raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT))
+    bad = seen.get["bad"]
     if bad >= limit:
         raise RejectLimitReached(f"{bad} malformed lines in {path}; the limit is {limit}")
-    opts = {**READ_OPTIONS, "header": str(header).lower(), "mode": "DROPMALFORMED"}
-    return spark.read.schema(schema).options(**opts).csv(path)
+    return good
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from granary.functions.dates import as_date, month_start, month_starts
 
 PART = "part_month"
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class OutOfRange(ValueError):
@@ -45,13 +47,21 @@ def _table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def _overwrite_months(df: DataFrame, table: str) -> None:
-    """Dynamic overwrite: replaces exactly the months present in ``df``."""
+def _overwrite_months(df: DataFrame, table: str) -> tuple[int, set[dt.date]]:
+    """Replace exactly the months present in ``df``; returns the rows written and their months."""
     spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    cols = _table_columns(spark, table)
-    # Rebalance by month: AQE splits a very large month into several writers.
-    df.select(*cols).hint("rebalance", PART).write.insertInto(table, overwrite=True)
+    seen = Observation("months written")
+    # Rebalance by month: AQE splits a very large month into several writers. Rows are
+    # counted behind that shuffle, so that a repeated map task does not count twice.
+    rows = (df.select(*_table_columns(spark, table)).hint("rebalance", PART)
+            .observe(seen, F.count(F.lit(1)).alias("n"), F.collect_set(PART).alias("months")))
+    before = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, before)
+    return int(seen.get["n"] or 0), set(seen.get["months"] or [])
 
 
 def empty_months(spark: SparkSession, table: str, months: list[dt.date]) -> None:
@@ -79,10 +89,7 @@ def monthly_partition_write(df: DataFrame, table: str, day: str, start: str | dt
     bad = df.agg(F.count_if(d.isNull() | (d < F.lit(start)) | (d >= F.lit(end))).alias("bad")).collect()[0]["bad"]
     if bad:
         raise OutOfRange(f"{bad} rows of {table} have {day} NULL or outside [{start}, {end})")
-    obs = Observation("monthly_write")
-    rows = with_month(df, d).observe(obs, F.count(F.lit(1)).alias("n"))
-    _overwrite_months(rows, table)
-    return int(obs.get["n"])
+    return _overwrite_months(with_month(df, d), table)[0]
 
 
 def load_months(df: DataFrame, table: str, day: str) -> None:
@@ -109,25 +116,31 @@ def partition_reload(source: DataFrame, table: str, day: str, start: str | dt.da
     after = dt.date(last.year + last.month // 12, last.month % 12 + 1, 1)
     d = F.col(day)
     rows = with_month(source.filter((d >= F.lit(months[0])) & (d < F.lit(after))), d)
-    obs = Observation("reload")
-    rows = rows.observe(obs, F.count(F.lit(1)).alias("n"), F.collect_set(PART).alias("months"))
-    _overwrite_months(rows, table)
-    stats = obs.get
-    loaded = set(stats["months"] or [])
+    written, loaded = _overwrite_months(rows, table)
     empty_months(spark, table, [m for m in months if m not in loaded])
-    return int(stats["n"] or 0)
+    return written
 
 
 def partition_scan(spark: SparkSession, table: str, day: str, date_from: str | dt.date, date_to: str | dt.date,
-                   newest_first: bool = True) -> DataFrame:
-    """Rows whose day lies in the inclusive range, reading only the months it spans."""
+                   newest_first: bool = True, then_by: Sequence[str] = ()) -> DataFrame:
+    """Rows whose day lies in the inclusive range, reading only the months it spans.
+
+    ``then_by`` orders the rows of a day, which lets several tasks sort a busy one.
+    """
     lo, hi = as_date(date_from), as_date(date_to)
     rows = (spark.table(table)
             .filter((F.col(PART) >= F.lit(dt.date(lo.year, lo.month, 1))) & (F.col(PART) <= F.lit(hi)))
             .filter(F.col(day).between(F.lit(lo), F.lit(hi))))
-    return rows.orderBy(F.col(day).desc()) if newest_first else rows
+    return rows.orderBy(F.col(day).desc(), *then_by) if newest_first else rows
 
 
 def analyze(spark: SparkSession, table: str) -> None:
     """Record table and column statistics in the catalog."""
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+
+
+def analyze_months(spark: SparkSession, table: str, months: list[dt.date]) -> None:
+    """Record row counts and sizes of the given months, and the table's size, in the catalog."""
+    for month in months:
+        spark.sql(f"ANALYZE TABLE {table} PARTITION ({PART} = DATE '{month.isoformat()}') COMPUTE STATISTICS")
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")

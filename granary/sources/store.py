@@ -2,25 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _local(path: str) -> str | None:
-    p = path.removeprefix("file:")
-    return p if p.startswith("/") else None
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.isdir(local) and any(not n.startswith(("_", ".")) or n == "_SUCCESS" for n in os.listdir(local))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a table was written to ``path``; leftovers of an unfinished write do not count."""
+    return any(not name.startswith(("_", ".")) or name == "_SUCCESS" for name in list_names(spark, path))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -40,10 +28,7 @@ def replace(df: DataFrame, path: str) -> None:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder (empty if it does not exist), on any Hadoop file system."""
-    local = _local(path)
-    if local is not None:
-        return sorted(os.listdir(local)) if os.path.isdir(local) else []
+    """Names of the entries of a folder (empty if it does not exist), on the file system that Spark uses for it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -5,6 +5,7 @@ import pytest
 
 from granary import schemas
 from granary.plans import warehouse as W
+from granary.plans.retail import store_kpi_mart
 from granary.session import run_folder
 from granary.sources import csv as CSV
 from granary.sources import partitions as PT
@@ -48,10 +49,11 @@ def _bad_extract(spark, k):
 def test_reject_limit(spark):
     ok = CSV.csv_scan_reject_limit(spark, _bad_extract(spark, 9), schemas.COUPONS_RAW, limit=10)
     assert rows_of(ok) == rows_of(_coupons(spark, ODD))
+    assert ok.count() == ok.select("plant").count() == len(ODD)
     with pytest.raises(CSV.RejectLimitReached):
         CSV.csv_scan_reject_limit(spark, _bad_extract(spark, 10), schemas.COUPONS_RAW, limit=10)
     with pytest.raises(Exception):
-        CSV.csv_scan(spark, _bad_extract(spark, 1), schemas.COUPONS_RAW).collect()
+        CSV.csv_scan(spark, _bad_extract(spark, 1), schemas.COUPONS_RAW).count()
 
 
 def test_typed_append_twice(spark):
@@ -112,8 +114,13 @@ def test_refresh_rerun_is_stable(spark):
     src = {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in W.RETAIL}
     first = rows_of(W.retail_refresh_job(spark, src, root, db))
     snapshot = {n: rows_of(spark.table(f"{db}.{n}")) for n in W.RETAIL}
+    mart = rows_of(store_kpi_mart(spark, folder))
+    assert rows_of(spark.table(f"{db}.{W.mart_table_name(W.DATE_FROM, W.DATE_TO)}")) == mart
+    plan = W.warehouse_mart(spark, db, W.DATE_FROM, W.DATE_TO)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("part_month") and "PartitionFilters: [isnotnull(part_month" in plan
     second = rows_of(W.retail_refresh_job(spark, src, root, db))
     assert first == second
+    assert rows_of(spark.table(f"{db}.{W.mart_table_name(W.DATE_FROM, W.DATE_TO)}")) == mart
     assert snapshot == {n: rows_of(spark.table(f"{db}.{n}")) for n in W.RETAIL}
     counts = dict(first)
     exact = sql_rows(folder, "SELECT count(*) FROM bills_item WHERE calday >= DATE '2021-01-01' AND calday < DATE '2021-03-01'")
