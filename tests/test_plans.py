@@ -51,3 +51,8 @@ def test_partition_scan_prunes_months(spark, sf):
     assert "PartitionFilters: [isnotnull(part_month" in plan and "2021-02-01" in plan
     files = df.inputFiles()
     assert files and all("part_month=2021-02-01" in f for f in files)
+
+
+def test_sales_are_shuffled_once_per_input(spark, sf):
+    # Lines and headers by receipt, then the sums by store.
+    assert plan_text(retail.store_sales(spark, sf)).count("Exchange hashpartitioning") <= 3
