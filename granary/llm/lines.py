@@ -1,13 +1,14 @@
 """Lines that recur in a corpus with small changes, kept once each.
 
 Lines are normalised and fingerprinted with SimHash; equal lines are one from
-then on. Fingerprints that agree on a whole block of bits make candidates,
+then on. Fingerprints that agree on two of five blocks of bits make candidates,
 whose texts must be similar by edit distance. Everything runs as Spark
 expressions.
 """
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,86 +16,132 @@ from pyspark.sql import functions as F
 
 from granary.llm.common import connected_components, stash, whole_text
 
-BLOCKS = 4
+# First bit and width of each block. Three differing bits leave at least two blocks equal.
+BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 # Fingerprints further apart than this are not worth an edit distance.
 MAX_BITS = 12
 SIMILARITY = 0.8
-# Four 16-bit counters in one number: a word pair adds to all four at once.
+# Four 16-bit counters in one number: a word adds to all four at once.
 _LANES = 0x0001000100010001
 
 
-def _words(line: Column) -> Column:
-    """Lower-case words between blanks and tabs."""
-    return F.array_remove(F.split(F.translate(F.lower(line), "\t\r", "  "), " "), "")
+def _plain(text: Column) -> Column:
+    """Lower case, with blanks for tabs and carriage returns."""
+    return F.lower(F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")))
 
 
 def _word_string(line: Column) -> Column:
     """One character per word of a line (one of 4096, by hash), so that edits are counted in words."""
-    return F.array_join(F.transform(_words(line), lambda word: F.decode(
+    return F.array_join(F.transform(F.array_remove(F.split(_plain(line), " "), ""), lambda word: F.decode(
         F.unhex(F.concat(F.lit("4"), F.substring(F.md5(word.cast("binary")), 1, 3))), "UTF-16BE")), "")
 
 
-def _fingerprint(sums: list[Column], words: Column) -> Column:
-    """SimHash from packed bit counts: a bit is set if more than half of the word pairs have it."""
-    bits = (F.shiftleft((F.shiftright(total, 16 * lane).bitwiseAND(0xFFFF) * 2 > words).cast("long"), 16 * lane + shift)
-            for shift, total in enumerate(sums) for lane in range(4))
-    return reduce(Column.bitwiseOR, bits)
+def _fingerprint(sums: list[Column], words: Column, tie: Column) -> Column:
+    """SimHash from packed bit counts: a bit is set if more than half of the words have it, or half of them and ``tie``.
+
+    Without that, lines of two or four words would have few bits set and resemble each other.
+    """
+    def bit(total: Column, shift: int, lane: int) -> Column:
+        count = F.shiftright(total, 16 * lane).bitwiseAND(0xFFFF)
+        own = F.shiftright(tie, 16 * lane + shift).bitwiseAND(1)
+        return F.shiftleft((count * 2 + own > words).cast("long"), 16 * lane + shift)
+
+    return reduce(Column.bitwiseOR, (bit(total, k, lane) for k, total in enumerate(sums) for lane in range(4)))
 
 
 def line_table(docs: DataFrame) -> DataFrame:
     """``(id, line, same, print, size)`` of every line with words: its number, exact hash, SimHash and number of words."""
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("id", "line", F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)).alias("words"))
-    size = F.size("words")
-    # Each word with the one after it; the last word stands alone.
-    pairs = F.arrays_zip(F.col("words").alias("one"), F.slice("words", 2, F.greatest(size, F.lit(1))).alias("next"))
-    lines = lines.select("id", "line", F.xxhash64("words").alias("same"), size.alias("size"), pairs.alias("pairs"))
-    # The outer form: for the plain one Spark would add a filter that splits every line again.
-    words = (lines.select("id", "line", "same", "size", F.inline_outer("pairs").alias("one", "next")).where("one IS NOT NULL")
-             .select("id", "line", "same", "size", F.xxhash64("one", "next").alias("word")))
+    # The outer forms: for the plain ones Spark would add filters that split every text and line once more.
+    lines = docs.select("id", F.posexplode_outer(F.split(_plain(F.col("text")), "\n")).alias("line", "text"))
+    # Single characters count by place: else the bars of a table row would outvote its words.
+    mark = F.when(F.octet_length("word") == 1, F.col("place"))
+    words = (lines.select("id", "line", F.posexplode_outer(F.split("text", " ")).alias("place", "word")).where("word != ''")
+             .select("id", "line", "place", F.xxhash64("word", mark).alias("word")))
     sums = [F.sum(F.shiftright("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)]
-    counted = words.groupBy("id", "line", "same", "size").agg(F.count("*").alias("n"), *sums)
+    counted = words.groupBy("id", "line").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("place", "word")).alias("same"),
+        F.min("word").alias("tie"), *sums)
     return counted.select("id", "line", "same", "size",
-                          _fingerprint([F.col(f"s{k}") for k in range(16)], F.col("n")).alias("print"))
+                          _fingerprint([F.col(f"s{k}") for k in range(16)], F.col("size"), F.col("tie")).alias("print"))
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    """Each line once per pair of blocks, with the bits of both as its key."""
+    keys = []
+    for pair in itertools.combinations(BLOCKS, 2):
+        mask = sum(((1 << width) - 1) << start for start, width in pair)
+        signed = mask - (1 << 64) if mask >> 63 else mask
+        keys.append(F.xxhash64(F.lit(len(keys)), F.col("print").bitwiseAND(F.lit(signed))))
+    return lines.select("*", F.explode(F.array(*keys)).alias("key"))
+
+
+def _pairs(a: DataFrame, b: DataFrame, similarity: float, rule: Column) -> DataFrame:
+    """Lines of ``a`` and ``b`` with a common key whose fingerprints and lengths allow them to be near."""
+    return (a.alias("a").join(b.alias("b"), F.col("a.key") == F.col("b.key"))
+            .where(F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= MAX_BITS)
+            .where(F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size"))
+            .where(rule)
+            .select(F.col("a.same").alias("a"), F.col("b.same").alias("b"),
+                    F.col("a.first").alias("a_first"), F.col("b.first").alias("b_first")).distinct())
+
+
+def _close(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose lines are similar by edit distance in words."""
+    pairs = stash(pairs, "near-lines")
+    wanted = pairs.select(F.col("a_first").alias("at")).union(pairs.select("b_first")).distinct()
+    wanted = stash(wanted.groupBy(F.col("at.id").alias("id")).agg(F.collect_list("at.line").alias("at")), "near-places")
+    found = (texts.join(wanted, "id")
+             .select("id", F.explode("at").alias("line"), F.split("text", "\n").alias("lines"))
+             .select(F.struct("id", "line").alias("at"), _word_string(F.get("lines", F.col("line"))).alias("line")))
+    found = stash(found, "near-texts")
+    pairs = (pairs.join(found.select(F.col("at").alias("a_first"), F.col("line").alias("one")), "a_first")
+             .join(found.select(F.col("at").alias("b_first"), F.col("line").alias("other")), "b_first"))
+    edits = (1 - similarity) * F.greatest(F.length("one"), F.length("other"))
+    # With a limit the distance is -1 beyond it, and found without filling the whole matrix.
+    return (pairs.withColumn("edits", F.floor(edits + 1e-9).cast("int"))
+            .where("levenshtein(one, other, edits) >= 0").select("a", "b"))
+
+
+def near_groups(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """``(node, component)`` of the lines in ``distinct`` that are near others, named by the smallest ``same``.
+
+    Of the lines that share a key, each is first compared with one of them. Only
+    lines that this leaves outside the key's largest group are then compared with
+    the rest, since a pair inside one group adds nothing to it.
+    """
+    keyed = _keyed(distinct.select("same", "print", "size", "first"))
+    lead = F.min(F.struct("same", "print", "size", "first")).alias("lead")
+    shared = stash(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n"), lead).where("n > 1"), "key"), "shared-keys")
+    leads = shared.select("key", "lead.*").distinct()
+    close = stash(_close(texts, _pairs(leads, shared, similarity, F.col("a.same") < F.col("b.same")), similarity),
+                  "close-lines")
+    groups = connected_components(close)
+    named = stash(shared.join(groups, F.col("same") == F.col("node"), "left")
+                  .select("key", "same", "print", "size", "first", F.coalesce("component", "same").alias("group")), "grouped-keys")
+    main = (named.groupBy("key", "group").agg(F.count("*").alias("n"))
+            .groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")))
+    strays = named.join(main.where("groups > 1"), "key").where("group != main")
+    late = _pairs(strays, named, similarity, F.col("a.group") != F.col("b.group"))
+    return connected_components(close.union(_close(texts, late, similarity)))
 
 
 def remove_near_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Drop all but one line of every group of near-equal lines.
 
-    Returns ``doc_id, n_lines, n_removed, text``. Lines are equal if they
-    differ in case or white space only, and near if their edit distance in words
-    is at most ``1 - similarity`` of the longer one and their fingerprints share a
-    block of bits; groups are connected through such lines. The first line by
-    document id and place stays. Blank lines stay. A NULL text counts as empty;
-    ids must be unique; other columns are ignored.
+    Returns ``doc_id, n_lines, n_removed, text``. Lines are near if their edit
+    distance in words, which ignores case and white space, is at most
+    ``1 - similarity`` of the longer one and their fingerprints share two blocks of
+    bits; groups are connected through such lines. The first line by document id
+    and place stays. Blank lines stay. A NULL text counts as empty; ids must be
+    unique; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
     lines = stash(line_table(texts), "lines")
     first = F.min(F.struct("id", "line"))
     distinct = stash(lines.groupBy("same").agg(first.alias("first"), F.first("print").alias("print"),
                                                F.first("size").alias("size"), F.count("*").alias("n")), "distinct-lines")
-    width = 64 // BLOCKS
-    keys = F.array(*(F.struct(F.lit(k).alias("block"), F.shiftright("print", k * width).bitwiseAND((1 << width) - 1)
-                              .alias("bits")) for k in range(BLOCKS)))
-    keyed = distinct.select("same", "print", "size", "first", F.explode(keys).alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    near = (a.join(b, F.col("a.key") == F.col("b.key")).where(F.col("a.same") < F.col("b.same"))
-            .where(F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= MAX_BITS)
-            .where(F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size"))
-            .select(F.col("a.same").alias("a"), F.col("b.same").alias("b"),
-                    F.col("a.first").alias("a_first"), F.col("b.first").alias("b_first")).distinct())
-    near = stash(near, "near-lines")
-    wanted = near.select(F.col("a_first").alias("at")).union(near.select("b_first")).distinct()
-    found = (texts.join(wanted.groupBy(F.col("at.id").alias("id")).agg(F.collect_list("at.line").alias("at")), "id")
-             .select("id", F.explode("at").alias("line"), F.split("text", "\n").alias("lines"))
-             .select(F.struct("id", "line").alias("at"), _word_string(F.get("lines", F.col("line"))).alias("line")))
-    found = stash(found, "near-texts")
-    longest = F.greatest(F.length("one"), F.length("other"))
-    close = (near.join(found.select(F.col("at").alias("a_first"), F.col("line").alias("one")), "a_first")
-             .join(found.select(F.col("at").alias("b_first"), F.col("line").alias("other")), "b_first")
-             .where(F.levenshtein("one", "other") <= (1 - similarity) * longest).select("a", "b"))
-    return _cut(texts, lines, distinct, connected_components(close))
+    return _cut(texts, lines, distinct, near_groups(texts, distinct, similarity))
 
 
 def _cut(texts: DataFrame, lines: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
@@ -104,9 +151,12 @@ def _cut(texts: DataFrame, lines: DataFrame, distinct: DataFrame, groups: DataFr
     dropped = (lines.join(named.join(kept.drop("n"), "group").select("same", "kept"), "same")
                .where(F.struct("id", "line") != F.col("kept"))
                .groupBy("id").agg(F.collect_set("line").alias("dropped")))
+    dropped = stash(dropped, "dropped-lines")
+    n_lines = (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long")
     split = F.split("text", "\n")
-    gone = F.coalesce("dropped", F.array().cast("array<int>"))
+    left = F.filter(split, lambda line, i: ~F.array_contains("dropped", i))
     return texts.join(dropped, "id", "left").select(
-        F.col("id").alias("doc_id"), F.size(split).cast("long").alias("n_lines"),
-        F.size(gone).cast("long").alias("n_removed"),
-        F.array_join(F.filter(split, lambda x, i: ~F.array_contains(gone, i)), "\n").alias("text"))
+        F.col("id").alias("doc_id"), n_lines.alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_removed"),
+        F.when(F.col("dropped").isNull(), F.col("text"))
+        .otherwise(F.array_join(left, "\n")).alias("text"))
