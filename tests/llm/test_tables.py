@@ -83,3 +83,20 @@ def test_near_lines_are_kept_once(spark):
         spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert got == {1: (3, 0, docs[0][1]), 2: (3, 2, "new"), 3: (1, 0, ""), 4: (1, 1, "")}
     assert lines.remove_near_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_large_groups_of_near_lines_stay_whole_and_apart(spark):
+    r = random.Random(5)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))
+    bases = [[word() for _ in range(150)] for _ in range(2)]
+    texts = []
+    for i in range(120):
+        copy = list(bases[i % 2])
+        copy[r.randrange(150)] = word()
+        texts.append(" ".join(copy))
+    # Table rows have only their bars in common.
+    texts += [" | ".join(word() for _ in range(9)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {x.doc_id for x in lines.remove_near_lines(docs).where("n_removed = 1").collect()}
+    assert not removed & {0, 1, *range(120, 180)}
+    assert len(removed) >= 110
