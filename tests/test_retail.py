@@ -68,3 +68,16 @@ def test_fill_missing_takes_store_from_traffic(spark):
     assert set(rows) == {"A", "B"}
     assert rows["A"].coupon_calc == 0 and rows["A"].trnvr_w_disc == Decimal("5.00") and rows["A"].coup_qty == 0
     assert rows["B"].rev is None
+
+
+def test_hand_computed_daily_conversion(spark):
+    # Made-up rows: receipt 1 is sent twice and spelt with a trailing blank; R2 has visitors but no receipts.
+    D = dt.date(2021, 1, 10)
+    heads = spark.createDataFrame([(1, "R1", D), (1, "R1 ", D), (2, "R1", D), (3, "R1", None), (4, "R9", D)],
+                                  "billnum long, plant string, calday date")
+    traffic = spark.createDataFrame(
+        [("R1", "10.01.2021", "090000", "a", 4), ("R1 ", "10/01/2021", "100000", "b", 12), ("R1", "11.01.2021", "090000", "c", 5),
+         ("R2", "10.01.2021", "090000", "d", 0)], "plant string, date string, time string, frame_id string, quantity int")
+    got = {tuple(r) for r in R.store_daily_conversion(heads, traffic).collect()}
+    assert got == {("R1", D, 2, 16, Decimal("12.50")), ("R1", dt.date(2021, 1, 11), 0, 5, Decimal("0.00")),
+                   ("R2", D, 0, 0, None)}
