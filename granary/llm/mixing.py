@@ -108,12 +108,12 @@ def mix(docs: DataFrame, tree: dict[str, Column], share: float = 1.0, epochs: in
     run = F.sum("tokens").over(Window.partitionBy(*levels).orderBy("order"))
     ends = (inside.withColumn("run", run).groupBy(*levels).agg(
         F.max(F.when(F.col("run") <= F.col("cut.left"), F.col("order"))).alias("last"), F.first("cut.slice").alias("slice")))
-    # Without a fitting row in its slice, the epoch ends with the slice before.
-    ends = ends.select(*levels, F.coalesce("last", F.shiftleft("slice", 64 - SLICE_BITS) - 1).alias("last"))
     key = reduce(Column.__and__, (plan[c].eqNullSafe(ends[c]) for c in levels))
-    plan = plan.join(F.broadcast(ends), key, "left").select(*(plan[c] for c in levels), "whole", "last")
+    plan = plan.join(F.broadcast(ends), key, "left").select(*(plan[c] for c in levels), "whole", "last", "slice")
 
-    begun = _order(seed, F.col("whole"), F.col("id")) <= F.col("last")
+    # Without a fitting row in its slice, the epoch ends with the slice before, if there is one.
+    order = _order(seed, F.col("whole"), F.col("id"))
+    begun = F.coalesce(order <= F.col("last"), _slice(order) < F.col("slice"))
     uses = F.col("whole") + F.when(begun, 1).otherwise(0)
     epoch = F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1)).otherwise(F.array().cast("array<int>")))
     return _join(rows, plan, levels).select("row", "tokens", epoch.alias("epoch"))

@@ -72,6 +72,17 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0), {"source": F.col("source")}).count() == 0
 
 
+def test_epochs_may_end_before_the_first_document(spark):
+    # With so many rows the lowest slice of the order is taken.
+    docs = spark.range(30000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"),
+                                     F.when(F.col("id") < 25000, "s").otherwise("t").alias("source"))
+    one = mixing.mix(docs, {"all": F.lit("x")}, share=1.0, epochs=4)
+    assert one.agg(F.count("*"), F.max("epoch")).first() == (30000, 0)
+    weights = spark.createDataFrame([("s", 0.0)], "source string, weight double")
+    used = mixing.mix(docs, {"source": F.col("source")}, share=0.1, weights=weights)
+    assert [tuple(r) for r in used.groupBy("row.source").count().collect()] == [("t", 3000)]
+
+
 def test_near_lines_are_kept_once(spark):
     r = random.Random(4)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))
