@@ -1,28 +1,23 @@
 """Lines that recur in a corpus with small changes, kept once each.
 
-Lines are normalised and fingerprinted with SimHash; equal lines are one from
-then on. Fingerprints that agree on two of five blocks of bits make candidates,
-whose texts must be similar by edit distance. Everything runs as Spark
-expressions.
+Equal lines are one from the start. Of the others, each is filed under its rarest
+pairs of neighbouring words. A changed word spoils two pairs at most, so lines that
+are similar enough always share one of these; they are then compared by edit
+distance. Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
-import itertools
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.llm.common import connected_components, stash, whole_text
 
-# First bit and width of each block. Three differing bits leave at least two blocks equal.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-# Fingerprints further apart than this are not worth an edit distance.
-MAX_BITS = 12
 SIMILARITY = 0.8
-# Four 16-bit counters in one number: a word adds to all four at once.
-_LANES = 0x0001000100010001
+# Word pairs are counted by this many bits of their hash, in one of so many documents. Counts only decide how rare a pair
+# is taken to be, which changes the work but not the result.
+COUNT_BITS = 16
+COUNTED = 8
 
 
 def _plain(text: Column) -> Column:
@@ -31,58 +26,70 @@ def _plain(text: Column) -> Column:
 
 
 def _word_string(line: Column) -> Column:
-    """One character per word of a line (one of 4096, by hash), so that edits are counted in words."""
-    return F.array_join(F.transform(F.array_remove(F.split(_plain(line), " "), ""), lambda word: F.decode(
-        F.unhex(F.concat(F.lit("4"), F.substring(F.md5(word.cast("binary")), 1, 3))), "UTF-16BE")), "")
+    """One character per word of a line (one of 983040, by hash), so that edits are counted in words."""
+    def character(word: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xF0000)) + 0x10000), 8, "0")), "UTF-32")
 
+    return F.array_join(F.transform(F.array_remove(F.split(_plain(line), " "), ""), character), "")
 
-def _fingerprint(sums: list[Column], words: Column, tie: Column) -> Column:
-    """SimHash from packed bit counts: a bit is set if more than half of the words have it, or half of them and ``tie``.
 
-    Without that, lines of two or four words would have few bits set and resemble each other.
-    """
-    def bit(total: Column, shift: int, lane: int) -> Column:
-        count = F.shiftright(total, 16 * lane).bitwiseAND(0xFFFF)
-        own = F.shiftright(tie, 16 * lane + shift).bitwiseAND(1)
-        return F.shiftleft((count * 2 + own > words).cast("long"), 16 * lane + shift)
+def _words(line: Column) -> Column:
+    """Hashes of the words of a normalised line."""
+    return F.transform(F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word))
+
+
+def _word_pairs(words: Column) -> Column:
+    """Hashes of neighbouring words."""
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.xxhash64(a, b))
 
-    return reduce(Column.bitwiseOR, (bit(total, k, lane) for k, total in enumerate(sums) for lane in range(4)))
+
+def _parity(words: Column, lane: int) -> Column:
+    """64 bits, each telling whether an odd number of words falls on it. An edit changes two bits of all lanes at most."""
+    bit = lambda word: F.when(F.shiftright(word, 6).bitwiseAND(1) == lane, F.call_function(
+        "shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))).otherwise(F.lit(0).cast("long"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """``(id, line, same, print, size)`` of every line with words: its number, exact hash, SimHash and number of words."""
-    # The outer forms: for the plain ones Spark would add filters that split every text and line once more.
-    lines = docs.select("id", F.posexplode_outer(F.split(_plain(F.col("text")), "\n")).alias("line", "text"))
-    # Single characters count by place: else the bars of a table row would outvote its words.
-    mark = F.when(F.octet_length("word") == 1, F.col("place"))
-    words = (lines.select("id", "line", F.posexplode_outer(F.split("text", " ")).alias("place", "word")).where("word != ''")
-             .select("id", "line", "place", F.xxhash64("word", mark).alias("word")))
-    sums = [F.sum(F.shiftright("word", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)]
-    counted = words.groupBy("id", "line").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("place", "word")).alias("same"),
-        F.min("word").alias("tie"), *sums)
-    return counted.select("id", "line", "same", "size",
-                          _fingerprint([F.col(f"s{k}") for k in range(16)], F.col("size"), F.col("tie")).alias("print"))
-
-
-def _keyed(lines: DataFrame) -> DataFrame:
-    """Each line once per pair of blocks, with the bits of both as its key."""
-    keys = []
-    for pair in itertools.combinations(BLOCKS, 2):
-        mask = sum(((1 << width) - 1) << start for start, width in pair)
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        keys.append(F.xxhash64(F.lit(len(keys)), F.col("print").bitwiseAND(F.lit(signed))))
-    return lines.select("*", F.explode(F.array(*keys)).alias("key"))
-
-
-def _pairs(a: DataFrame, b: DataFrame, similarity: float, rule: Column) -> DataFrame:
-    """Lines of ``a`` and ``b`` with a common key whose fingerprints and lengths allow them to be near."""
-    return (a.alias("a").join(b.alias("b"), F.col("a.key") == F.col("b.key"))
-            .where(F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= MAX_BITS)
-            .where(F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size"))
-            .where(rule)
-            .select(F.col("a.same").alias("a"), F.col("b.same").alias("b"),
-                    F.col("a.first").alias("a_first"), F.col("b.first").alias("b_first")).distinct())
+    """``(id, line, words, same)`` of every line with words: its number, the hashes of its words and one of all."""
+    lines = docs.select("id", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "text"))
+    return (lines.select("id", "line", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
+            .select("*", F.xxhash64("words").alias("same")))
+
+
+def _pair_counts(lines: DataFrame) -> Column:
+    """How often word pairs occur in a part of the documents, as an array of fixed size by hash."""
+    some = lines.where(F.pmod(F.xxhash64("id"), F.lit(COUNTED)) == 0)
+    pairs = some.select(F.explode(_word_pairs(F.col("words"))).alias("pair"))
+    found = dict(pairs.groupBy(F.col("pair").bitwiseAND((1 << COUNT_BITS) - 1).alias("at")).count().collect())
+    counts = ",".join(str(min(found.get(at, 0), 32767)) for at in range(1 << COUNT_BITS))
+    return F.split(F.lit(counts), ",").cast("array<int>")
+
+
+def _keys(words: Column, counts: Column, similarity: float) -> Column:
+    """The rarest word pairs of a line, so many that near lines have one in common.
+
+    Of the pairs of the longer line, of n words, at most ``2 * (1 - similarity) * n`` are missing in the other.
+    """
+    def ranked(pair: Column) -> Column:
+        count = F.get(counts, pair.bitwiseAND((1 << COUNT_BITS) - 1).cast("int")).cast("long")
+        return F.shiftleft(count, 48).bitwiseOR(F.shiftrightunsigned(pair, 16))
+
+    n = F.floor(2 * (1 - similarity) * F.size(words) + 1e-9).cast("int") + 1
+    return F.array_distinct(F.slice(F.array_sort(F.transform(_word_pairs(words), ranked)), F.lit(1), n))
+
+
+def _may_be_near(similarity: float) -> Column:
+    """Whether lengths and parities of ``a`` and ``b`` allow the edit distance."""
+    longer = F.greatest("a.size", "b.size")
+    bits = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("odd0", "odd1"))
+    return (F.least("a.size", "b.size") >= similarity * longer - 1e-9) & (bits <= 2 * (1 - similarity) * longer + 1e-9)
+
+
+def _pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a.same").alias("a"), F.col("b.same").alias("b"),
+                        F.col("a.first").alias("a_first"), F.col("b.first").alias("b_first")).distinct()
 
 
 def _close(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -109,20 +116,29 @@ def near_groups(texts: DataFrame, distinct: DataFrame, similarity: float) -> Dat
     lines that this leaves outside the key's largest group are then compared with
     the rest, since a pair inside one group adds nothing to it.
     """
-    keyed = _keyed(distinct.select("same", "print", "size", "first"))
-    lead = F.min(F.struct("same", "print", "size", "first")).alias("lead")
-    shared = stash(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n"), lead).where("n > 1"), "key"), "shared-keys")
-    leads = shared.select("key", "lead.*").distinct()
-    close = stash(_close(texts, _pairs(leads, shared, similarity, F.col("a.same") < F.col("b.same")), similarity),
-                  "close-lines")
+    lines = line_table(texts)
+    repeated = distinct.where("n > 1").select("same", "first")
+    # Each distinct line once, by its first place.
+    once = lines.join(repeated, "same", "left").where(F.col("first").isNull() | (F.col("first") == F.struct("id", "line")))
+    keyed = once.select("same", F.explode(_keys(F.col("words"), _pair_counts(lines), similarity)).alias("key"))
+    key = Window.partitionBy("key")
+    shared = (keyed.select("*", F.min("same").over(key).alias("lead"), F.max("same").over(key).alias("last"))
+              .where("lead != last").drop("last"))
+    about = distinct.select("same", "size", "odd0", "odd1", "first")
+    shared = stash(stash(shared, "shared-keys").join(about, "same"), "shared-lines")
+    leads = shared.where("same = lead").drop("key", "lead").distinct()
+    others = shared.where("same != lead").drop("key").distinct()
+    near = leads.alias("a").join(others.alias("b"), F.col("a.same") == F.col("b.lead")).where(_may_be_near(similarity))
+    close = stash(_close(texts, _pairs(near), similarity), "close-lines")
     groups = connected_components(close)
-    named = stash(shared.join(groups, F.col("same") == F.col("node"), "left")
-                  .select("key", "same", "print", "size", "first", F.coalesce("component", "same").alias("group")), "grouped-keys")
+    named = stash(shared.drop("lead").join(groups, F.col("same") == F.col("node"), "left")
+                  .withColumn("group", F.coalesce("component", "same")).drop("node", "component"), "grouped-keys")
     main = (named.groupBy("key", "group").agg(F.count("*").alias("n"))
             .groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")))
     strays = named.join(main.where("groups > 1"), "key").where("group != main")
-    late = _pairs(strays, named, similarity, F.col("a.group") != F.col("b.group"))
-    return connected_components(close.union(_close(texts, late, similarity)))
+    late = (strays.alias("a").join(named.alias("b"), F.col("a.key") == F.col("b.key"))
+            .where(F.col("a.group") != F.col("b.group")).where(_may_be_near(similarity)))
+    return connected_components(close.union(_close(texts, _pairs(late), similarity)))
 
 
 def remove_near_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
@@ -131,16 +147,18 @@ def remove_near_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: s
 
     Returns ``doc_id, n_lines, n_removed, text``. Lines are near if their edit
     distance in words, which ignores case and white space, is at most
-    ``1 - similarity`` of the longer one and their fingerprints share two blocks of
-    bits; groups are connected through such lines. The first line by document id
-    and place stays. Blank lines stay. A NULL text counts as empty; ids must be
+    ``1 - similarity`` of the longer one; groups are connected through such lines.
+    No such pair is missed for a ``similarity`` of 0.7 or more. The first line by
+    document id and place stays. Blank lines stay. A NULL text counts as empty; ids must be
     unique; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
-    lines = stash(line_table(texts), "lines")
-    first = F.min(F.struct("id", "line"))
-    distinct = stash(lines.groupBy("same").agg(first.alias("first"), F.first("print").alias("print"),
-                                               F.first("size").alias("size"), F.count("*").alias("n")), "distinct-lines")
+    words = F.col("words")
+    lines = stash(line_table(texts).select("id", "line", "same", F.size(words).alias("size"), _parity(words, 0).alias("odd0"),
+                                           _parity(words, 1).alias("odd1")), "lines")
+    first = F.min(F.struct("id", "line")).alias("first")
+    distinct = stash(lines.groupBy("same").agg(
+        first, *(F.first(c).alias(c) for c in ("size", "odd0", "odd1")), F.count("*").alias("n")), "distinct-lines")
     return _cut(texts, lines, distinct, near_groups(texts, distinct, similarity))
 
 

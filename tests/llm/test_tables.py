@@ -111,3 +111,23 @@ def test_large_groups_of_near_lines_stay_whole_and_apart(spark):
     removed = {x.doc_id for x in lines.remove_near_lines(docs).where("n_removed = 1").collect()}
     assert not removed & {0, 1, *range(120, 180)}
     assert len(removed) >= 110
+
+
+def test_no_near_line_is_missed(spark):
+    r = random.Random(7)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))
+    texts, near = [], set()
+    for k in range(600):
+        line = [word() for _ in range(r.randint(5, 40))]
+        copy, spare = list(line), len(line) // 5
+        edits = spare + k % 2  # one more than allowed in every other copy
+        for at in r.sample(range(len(line)), edits):
+            copy[at] = word()
+        if k % 2 == 0:
+            near.add(len(texts) + 1)
+            if k % 4 == 0:  # a word put in instead of one replaced
+                copy = list(line)
+                copy.insert(r.randrange(len(line)), word())
+        texts += [" ".join(line), " ".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {x.doc_id for x in lines.remove_near_lines(docs).where("n_removed = 1").collect()} == near
