@@ -131,3 +131,9 @@ def test_no_near_line_is_missed(spark):
         texts += [" ".join(line), " ".join(copy)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {x.doc_id for x in lines.remove_near_lines(docs).where("n_removed = 1").collect()} == near
+
+
+def test_very_long_lines(spark):
+    long = "word " * 100_000
+    docs = spark.createDataFrame([(1, long), (2, long), (3, "word")], "doc_id long, text string")
+    assert {x.doc_id: x.n_removed for x in lines.remove_near_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
