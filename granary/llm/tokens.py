@@ -88,7 +88,8 @@ class TextEncoder:
         """All ids of ``texts`` in order, and the number of ids of each text."""
         if not self.by_word:
             return self._raw(texts.to_pylist())
-        if not pc.any(pc.match_substring_regex(texts, r"[\x{0300}-\x{036F}]")).as_py():
+        # Special tokens such as <|endoftext|> are told apart by case.
+        if not pc.any(pc.match_substring_regex(texts, r"[\x{0300}-\x{036F}]|<\|")).as_py():
             texts = pc.ascii_lower(texts)
         lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z0-9])([.,])", r"\1 \2"))
         bounds = lists.offsets.to_numpy()
