@@ -4,7 +4,7 @@ A suffix is indexed only where the smallest hash of a window falls, so a few
 per cent of all positions stand for every window: equal windows have their
 smallest hash at the same place, and thus meet at equal indexed suffixes. The
 index is a logarithmic family of levels. Each new batch of documents gets a
-level of its own, sorted by the suffixes' fingerprinted heads; it is merged
+level of its own, an unsorted set of hashes of the suffixes' heads; it is joined
 with the older levels to find heads that occur again; and levels that have
 grown to equal size become one, so every suffix is rewritten only a
 logarithmic number of times. The bytes around recurring heads decide, exactly
