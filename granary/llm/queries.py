@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm import (decontamination, embeddings, language, lines, mixing, secrets, simhash, substrings, tokens,
-                         toxicity)
+from granary.llm import (collocations, decontamination, embeddings, importance, language, lines, mixing, packing, secrets,
+                         simhash, substrings, tokens, toxicity)
 from granary.llm.common import fold
 from granary.session import run_folder
 from granary.sources.tables import read_table
@@ -100,3 +100,22 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document when each group of near-equal lines is kept once."""
     return lines.remove_near_lines(read_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 4096 tokens."""
+    pieces = packing.pack_documents(
+        read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+        end_id=2, capacity=4096, by_word=True)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language among phrases that occur 100 times or more."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the quarter drawn by it."""
+    drawn = importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -12,6 +12,7 @@ Spark reaches will do.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -24,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.llm.common import text_slices, whole_text
+from granary.llm.words import byte_kinds, split_words
 
 # A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 17
-# Distinct words whose ids a worker remembers before it starts afresh.
+# Distinct words whose ids a worker remembers before it drops those not used lately.
 REMEMBERED_WORDS = 400_000
+WHITE_SPACE = byte_kinds(b" \t\n\v\f\r")
 
 BLOCKS = ("shard int, start long, n_ids long, bits int, payload binary, "
           "doc_ids array<long>, doc_tokens array<long>")
@@ -69,51 +72,73 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.by_word = by_word
-        self._forget()
-
-    def _forget(self) -> None:
+        by_id = sorted(self.tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda entry: entry[1])
+        self.closes_word = np.array([token.endswith("</w>") for token, _ in by_id])
         self.words: dict[str, int] = {}
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
+        # Number of the call that last used each word.
+        self.used = np.zeros(0, np.int64)
+        self.calls = 0
 
     def _raw(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], np.zeros(len(texts), np.int64)
+        ids, lengths = [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
         for i in range(0, len(texts), 1000):
-            for k, e in enumerate(self.tokenizer.encode_batch_fast(texts[i:i + 1000], add_special_tokens=False), i):
-                ids.extend(e.ids)
-                lengths[k] = len(e.ids)
-        return np.array(ids, np.uint32), lengths
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[i:i + 1000], add_special_tokens=False)]
+            lengths[i:i + 1000] = list(map(len, found))
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), lengths
+
+    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_raw``, for words of letters alone: one call takes many, since each ends with its only word end."""
+        lines = [" ".join(words[i:i + 500]) for i in range(0, len(words), 500)]
+        ids, _ = self._raw(lines)
+        return ids, np.diff(np.flatnonzero(self.closes_word[ids]), prepend=-1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and the number of ids of each text."""
         if not self.by_word:
             return self._raw(texts.to_pylist())
         # Special tokens such as <|endoftext|> are told apart by case.
-        if not pc.any(pc.match_substring_regex(texts, r"[\x{0300}-\x{036F}]|<\|")).as_py():
-            texts = pc.ascii_lower(texts)
-        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z0-9])([.,])", r"\1 \2"))
-        bounds = lists.offsets.to_numpy()
-        found = lists.flatten().dictionary_encode()
-        word = self._learn(found.dictionary.to_pylist())[found.indices.to_numpy()]
+        lower = not pc.any(pc.match_substring_regex(texts, r"[\x{0300}-\x{036F}]|<\|")).as_py()
+        found = split_words(texts, WHITE_SPACE, lower, apart=b".,")
+        word = self._learn(found.distinct)[found.code]
         lengths = (self.starts[1:] - self.starts[:-1])[word]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         at = np.repeat(self.starts[word] - ends[:-1], lengths) + np.arange(ends[-1])
-        return self.ids[at], np.diff(ends[bounds - bounds[0]])
+        return self.ids[at], np.diff(ends[np.searchsorted(found.row, np.arange(len(texts) + 1))])
 
-    def _learn(self, distinct: list[str]) -> np.ndarray:
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Place of each word among the remembered ones; new words are encoded."""
         if len(self.words) > REMEMBERED_WORDS:
             self._forget()
-        new = [w for w in distinct if w not in self.words]
-        if new:
-            ids, lengths = self._raw(new)
-            self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
+        self.calls += 1
+        distinct = words.to_numpy(zero_copy_only=False).tolist()
+        new = np.array([w not in self.words for w in distinct], bool)
+        letters = pc.match_substring_regex(words, "^[a-zà-öø-ÿ]+$").to_numpy(zero_copy_only=False)
+        for some, encode in ((new & letters, self._plain), (new & ~letters, self._raw)):
+            names = list(itertools.compress(distinct, some))
+            ids, lengths = encode(names)
+            self.words.update(zip(names, range(len(self.words), len(self.words) + len(names))))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
             self.ids = np.concatenate((self.ids, ids))
-        return np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))
+        place = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))
+        self.used.resize(len(self.words), refcheck=False)
+        self.used[place] = self.calls
+        return place
+
+    def _forget(self) -> None:
+        """Keep only the more recently used half of the words."""
+        kept = self.used > np.median(self.used)
+        lengths = np.diff(self.starts)
+        self.ids = self.ids[np.repeat(kept, lengths)]
+        self.starts = np.concatenate(([0], np.cumsum(lengths[kept])))
+        self.words = {w: i for i, w in enumerate(itertools.compress(self.words, kept))}
+        self.used = self.used[kept]
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str, by_word: bool) -> TextEncoder:
+def shared_encoder(tokenizer_file: str, by_word: bool) -> TextEncoder:
     return TextEncoder(tokenizer_file, by_word)
 
 
@@ -127,7 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file, by_word)
+        encoder = shared_encoder(tokenizer_file, by_word)
         bits = max(max(encoder.vocabulary - 1, end_id).bit_length(), 1)
         shard, start, held, names, counts, size = TaskContext.get().partitionId(), 0, [], [], [], 0
 
