@@ -122,6 +122,48 @@ def coupon_discounts(coupons: DataFrame, bills_item: DataFrame, promos: DataFram
     return _coupons(coupons, items, promos, [])
 
 
+def promo_effect_by_store(bills_item: DataFrame, bills_head: DataFrame, coupons: DataFrame, promos: DataFrame) -> DataFrame:
+    """Revenue and units of articles sold with a coupon, against the same articles sold without one.
+
+    Lines pair with every header of their receipt, as in ``store_sales``. A line
+    is *promoted* if a coupon of its receipt and article has a promotion for
+    that article, *plain* if no coupon names its receipt and article, and
+    neither otherwise. One row per month of the line's day and store with a
+    promoted line; plain sums cover the store's promoted articles of that month.
+
+    The coupons of a receipt are gathered into two lists of articles, so a line
+    is marked by looking itself up and is never multiplied by its coupons.
+    """
+    redeemed = coupons.select("billnum", "id_promo", integer_text(F.col("material").cast("string")).alias("material"))
+    offers = promos.select("id_promo", "material", F.lit(True).alias("offered")).distinct()
+    marks = (redeemed.where("billnum IS NOT NULL AND material IS NOT NULL")
+             .join(broadcast_if_small(offers), ["id_promo", "material"], "left").repartition("billnum")
+             .groupBy("billnum").agg(F.collect_set("material").alias("couponed"),
+                                     F.collect_set(F.when(F.col("offered"), F.col("material"))).alias("promoted")))
+    lines = (bills_item.where("billnum IS NOT NULL AND calday IS NOT NULL AND material IS NOT NULL").repartition("billnum")
+             .groupBy(F.trunc("calday", "month").alias("month"), "billnum", "material")
+             .agg(F.sum("rpa_sat").alias("rev"), F.sum("qty").alias("qty")))
+    heads = (bills_head.where("billnum IS NOT NULL").repartition("billnum")
+             .groupBy(store_code(F.col("plant")).alias("plant"), "billnum").agg(F.count(F.lit(1)).alias("n")))
+
+    def listed(column):
+        return F.coalesce(F.array_contains(column, F.col("material")), F.lit(False))
+
+    promoted, plain = F.col("is_promoted"), ~F.col("is_couponed")
+    per_article = (
+        lines.join(marks, "billnum", "left").join(heads, "billnum")
+        .select("month", "plant", "material", (F.col("rev") * F.col("n")).alias("rev"), (F.col("qty") * F.col("n")).alias("qty"),
+                listed("promoted").alias("is_promoted"), listed("couponed").alias("is_couponed"))
+        .groupBy("month", "plant", "material")
+        .agg(F.max("is_promoted").alias("any"), *(F.sum(F.when(kind, F.col(c))).alias(f"{name}_{c}")
+                                                  for name, kind in (("promo", promoted), ("plain", plain))
+                                                  for c in ("rev", "qty"))).where("any"))
+    return per_article.groupBy("month", "plant").agg(
+        F.count(F.lit(1)).alias("articles"),
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("decimal(27,2)" if c.endswith("rev") else "bigint").alias(c)
+          for c in ("promo_rev", "promo_qty", "plain_rev", "plain_qty")))
+
+
 def traffic_days(traffic: DataFrame) -> DataFrame:
     """Counter frames with the store code cleaned and ``day`` as a date.
 

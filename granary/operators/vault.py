@@ -204,6 +204,13 @@ def satellite_history(log: DataFrame, spec: SatSpec) -> DataFrame:
     return ended.select(spec.key, "loaddate", "loadenddate", "recordsource", "hashdiff", *spec.payload)
 
 
+def current_versions(log: DataFrame, spec: SatSpec) -> DataFrame:
+    """The open version (or period) of each key of a satellite log, without deriving its history."""
+    columns = [c for c in log.columns if c != spec.key]
+    last = log.groupBy(spec.key).agg(F.max_by(F.struct(*columns), "loaddate").alias("_l"))
+    return last.select(spec.key, "_l.*").where("NOT tombstone").drop("tombstone")
+
+
 def point_in_time(hub: DataFrame, key: str, histories: dict[str, DataFrame], snapshots: list) -> DataFrame:
     """Point-in-time table: per hub key and snapshot time, the ``loaddate`` of each
     satellite's version valid then (``loaddate <= t < loadenddate``), NULL if none.

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from granary.functions.sqltext import DAY_TEXT_SQL, cents_sql, exact_ratio_sql
-from granary.operators import retail
+from granary.operators import baskets, retail
+from granary.session import run_folder
+from granary.sources import store
 from granary.sources.tables import read_table
 
 DATE_FROM = "2021-01-01"
@@ -44,6 +46,50 @@ def store_kpi_mart(spark: SparkSession, folder: str, date_from: str = DATE_FROM,
         _t(spark, folder, "promos"), _t(spark, folder, "traffic"), date_from, date_to)
 
 
+def promo_effect_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles sold with a coupon against the same articles sold without one, per store and month."""
+    return retail.promo_effect_by_store(*(_t(spark, folder, name) for name in ("bills_item", "bills_head", "coupons", "promos")))
+
+
+def frequent_article_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles found together on at least a thousandth of all receipts."""
+    path = f"{run_folder(spark, 'baskets')}/baskets"
+    store.replace(baskets.receipt_baskets(_t(spark, folder, "bills_item")), path)
+    return baskets.frequent_article_pairs(spark.read.parquet(path))
+
+
+PROMO_EFFECT_BY_STORE_SQL = """
+WITH c AS (SELECT billnum, TRY_CAST(trim(c.material) AS BIGINT) AS material,
+                  max(CASE WHEN p.id_promo IS NOT NULL THEN 1 ELSE 0 END) AS promoted
+           FROM coupons c LEFT JOIN promos p ON p.id_promo = c.id_promo AND p.material = TRY_CAST(trim(c.material) AS BIGINT)
+           GROUP BY 1, 2),
+     pair AS (SELECT CAST(date_trunc('month', i.calday) AS DATE) AS month, rtrim(h.plant) AS plant, i.material,
+                     i.rpa_sat, i.qty, c.promoted
+              FROM bills_item i JOIN bills_head h ON i.billnum = h.billnum
+              LEFT JOIN c ON c.billnum = i.billnum AND c.material = i.material WHERE i.calday IS NOT NULL),
+     a AS (SELECT DISTINCT month, plant, material FROM pair WHERE promoted = 1)
+SELECT month, plant, count(DISTINCT material) AS articles,
+       CAST(coalesce(sum(rpa_sat) FILTER (promoted = 1), 0) AS DECIMAL(27,2)) AS promo_rev,
+       CAST(coalesce(sum(qty) FILTER (promoted = 1), 0) AS BIGINT) AS promo_qty,
+       CAST(coalesce(sum(rpa_sat) FILTER (promoted IS NULL), 0) AS DECIMAL(27,2)) AS plain_rev,
+       CAST(coalesce(sum(qty) FILTER (promoted IS NULL), 0) AS BIGINT) AS plain_qty
+FROM pair SEMI JOIN a ON a.month = pair.month AND a.plant IS NOT DISTINCT FROM pair.plant AND a.material = pair.material
+GROUP BY 1, 2
+"""
+
+FREQUENT_ARTICLE_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT billnum, material FROM bills_item
+           WHERE qty > 0 AND billnum IS NOT NULL AND material IS NOT NULL),
+     t AS (SELECT count(DISTINCT billnum) AS n FROM b),
+     m AS (SELECT material, count(*) AS n FROM b GROUP BY 1),
+     p AS (SELECT x.material, y.material AS other_material, count(*) AS receipts
+           FROM b x JOIN b y ON x.billnum = y.billnum AND x.material <> y.material GROUP BY 1, 2)
+SELECT p.material, p.other_material, p.receipts, p.receipts / m.n AS confidence,
+       p.receipts / m.n / (o.n / t.n) AS lift
+FROM p JOIN m ON m.material = p.material JOIN m o ON o.material = p.other_material, t
+WHERE p.receipts * 1000 >= t.n
+"""
+
 _RANGE = f"DATE '{DATE_FROM}' AND DATE '{DATE_TO}'"
 _DAY = DAY_TEXT_SQL
 

@@ -15,6 +15,7 @@ the same loaders accept.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,10 @@ from granary.functions.dates import ntz_literal
 from granary.functions.hashing import with_hash_diff, with_hub_key, with_link_key
 from granary.operators import staging as S
 from granary.operators import vault as V
+from granary.operators import vault_reports
+from granary.plans.warehouse import open_warehouse
 from granary.session import run_folder
-from granary.sources import store
+from granary.sources import partitions, store
 from granary.sources.tables import read_table
 
 STANDARD_RUNS = S.monthly_runs(dt.datetime(2024, 1, 1), 7)
@@ -46,9 +49,9 @@ def log_path(root: str) -> str:
 
 
 def load_log_append(spark: SparkSession, root: str, table_names: list[str], run_ts: dt.datetime) -> None:
-    """Append one (table_name, run time) row per table; earlier rows are never touched."""
+    """Append one (table_name, run time) row per table, unless logged before; earlier rows are never touched."""
     rows = spark.createDataFrame([(n, run_ts) for n in table_names], LOG_SCHEMA)
-    store.append(rows, log_path(root))
+    store.append(rows.join(read_log(spark, root), LOG_SCHEMA.names, "left_anti"), log_path(root))
 
 
 def load_log_latest(log: DataFrame, table_names: list[str], default: dt.datetime = S.INITIAL_MARK) -> DataFrame:
@@ -251,9 +254,9 @@ def _hub_report(spark: SparkSession, folder: str, table: str, staged: DataFrame
     return V.hub_new_rows(_empty_hub(spark, spec, staged), staged, spec)
 
 
-def _link_report(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def _link_report(spark: SparkSession, folder: str, table: str, staged: DataFrame | None = None) -> DataFrame:
     spec = V.SPECS[table]
-    staged = _staged_history(spark, folder, spec.source)
+    staged = staged if staged is not None else _staged_history(spark, folder, spec.source)
     return V.link_new_rows(spark.createDataFrame([], V.link_schema(spec)), staged, spec)
 
 
@@ -410,3 +413,56 @@ def satellite_changes_by_run(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def store_route_mart(spark: SparkSession, log: Callable[[str], DataFrame], database: str, root: str) -> str:
+    """Build the route performance mart, replace its named table and refresh its statistics; returns the name.
+
+    ``log(table)`` reads a vault table as it is stored; for a loaded vault that
+    is ``stored_table`` of its folder.
+    """
+    def current(table):
+        return V.current_versions(log(table), V.SPECS[table])
+
+    mart = vault_reports.route_performance(current("satflights"), current("satflightsdeparturedate"),
+                                           log("linkflightstickets").select("linkflightsticketshashkey", "hubflightshashkey"),
+                                           current("satflightstickets"))
+    table = f"{database}.route_performance"
+    mart.write.format("parquet").mode("overwrite").option("path", f"{root}/route_performance").saveAsTable(table)
+    partitions.analyze(spark, table)
+    return table
+
+
+def stored_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A vault table as it is stored: satellites as their event log."""
+    return spark.read.parquet(vault_path(root, table))
+
+
+def _replayed(spark: SparkSession, folder: str, tables: list[str]) -> Callable[[str], DataFrame]:
+    """Vault tables as the standard runs store them, from one staging pass of their sources."""
+    staged = staged_history_tables(spark, folder, sorted({V.SPECS[t].source for t in tables}))
+
+    def log(table):
+        spec = V.SPECS[table]
+        if isinstance(spec, V.SatSpec):
+            return V.sat_new_events(None, staged[spec.source], spec)
+        report = _hub_report if isinstance(spec, V.HubSpec) else _link_report
+        return report(spark, folder, table, staged[spec.source])
+    return log
+
+
+def route_performance_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Airline mart per month and route over the vault of the standard runs, stored as a table and read back."""
+    root = run_folder(spark, "route-mart")
+    log = _replayed(spark, folder, ["satflights", "satflightsdeparturedate", "linkflightstickets", "satflightstickets"])
+    return spark.table(store_route_mart(spark, log, open_warehouse(spark, root), root))
+
+
+def vault_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Findings per table and key rule over all tables of the vault of the standard runs."""
+    log = _replayed(spark, folder, V.VAULT_TABLES)
+    tables = {t: V.satellite_history(log(t), V.SPECS[t]) if isinstance(V.SPECS[t], V.SatSpec) else log(t)
+              for t in V.VAULT_TABLES}
+    path = f"{run_folder(spark, 'vault-keys')}/keys"
+    store.replace(vault_reports.key_rows(tables), path)
+    return vault_reports.integrity_report(spark.read.parquet(path))

@@ -232,3 +232,42 @@ def _changes_by_run_sql() -> str:
 
 VAULT_POINT_IN_TIME_SQL = _point_in_time_sql()
 SATELLITE_CHANGES_BY_RUN_SQL = _changes_by_run_sql()
+
+
+def _current(table: str) -> str:
+    return f"(SELECT * FROM ({sat_sql(table)}) WHERE loadenddate IS NULL)"
+
+
+ROUTE_PERFORMANCE_MART_SQL = f"""
+WITH t AS (SELECT l.hubflightshashkey, count(*) AS tickets, sum(amount) AS revenue
+           FROM {_current('satflightstickets')} f JOIN ({link_sql('linkflightstickets')}) l USING (linkflightsticketshashkey)
+           GROUP BY 1)
+SELECT CAST(date_trunc('month', timezone('UTC', scheduled_departure)) AS DATE) AS month,
+       upper(trim(departure_airport)) AS departure_airport, upper(trim(arrival_airport)) AS arrival_airport,
+       count(*) AS flights, count(*) FILTER (upper(trim(status)) = 'CANCELLED') AS cancelled,
+       avg(epoch_us(actual_departure) - epoch_us(scheduled_departure)) / 60000000 AS avg_delay_min,
+       CAST(coalesce(sum(tickets), 0) AS BIGINT) AS tickets, CAST(coalesce(sum(revenue), 0) AS DECIMAL(20,2)) AS revenue
+FROM {_current('satflights')} s JOIN {_current('satflightsdeparturedate')} d USING (hubflightshashkey)
+LEFT JOIN t USING (hubflightshashkey) GROUP BY 1, 2, 3
+"""
+
+
+def _integrity_sql() -> str:
+    sql = {**{s.table: hub_sql(s.table) for s in V.HUBS}, **{s.table: link_sql(s.table) for s in V.LINKS},
+           **{s.table: sat_sql(s.table) for s in V.SATELLITES}}
+    owner = {s.hash_key: s.table for s in [*V.HUBS, *V.LINKS]}
+    ctes = ", ".join(f"{name} AS MATERIALIZED ({query})" for name, query in sql.items())
+    rules = []
+    for name, spec in V.SPECS.items():
+        satellite = isinstance(spec, V.SatSpec)
+        own = (spec.link or spec.key) if satellite else spec.hash_key
+        key = f"{own}, loaddate" if satellite else own
+        rules.append(f"SELECT '{name}' AS table_name, 'primary_key' AS rule, CAST(coalesce(sum(n), 0) AS BIGINT) AS findings "
+                     f"FROM (SELECT {key}, count(*) AS n FROM {name} GROUP BY ALL) WHERE n > 1 OR {own} IS NULL")
+        parents = [own] if satellite else list(getattr(spec, "hub_keys", ()))
+        rules += [f"SELECT '{name}', '{owner[k]}', count(*) FROM {name} c "
+                  f"WHERE NOT EXISTS (SELECT 1 FROM {owner[k]} p WHERE p.{k} = c.{k})" for k in parents]
+    return f"WITH {ctes} " + " UNION ALL ".join(rules)
+
+
+VAULT_INTEGRITY_REPORT_SQL = _integrity_sql()

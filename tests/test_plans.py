@@ -20,6 +20,8 @@ REPORTS = [
     vault.sat_flights_aircrafts, vault.vault_point_in_time, vault.satellite_changes_by_run,
     warehouse.store_kpi_by_month, warehouse.approx_store_receipts, warehouse.traffic_source_load,
     warehouse.store_daily_conversion,
+    retail.promo_effect_by_store, retail.frequent_article_pairs, funnel.visitor_cohorts,
+    vault.vault_integrity_report,
 ]
 
 

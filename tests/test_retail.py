@@ -1,14 +1,18 @@
 import datetime as dt
+import itertools
+import random
 from decimal import Decimal
 
 import pytest
 
+from granary.operators import baskets
 from granary.operators import retail as R
 from granary.plans import retail as P
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("name", ["store_sales", "coupon_discounts", "store_traffic", "store_kpi_mart"])
+@pytest.mark.parametrize("name", ["store_sales", "coupon_discounts", "store_traffic", "store_kpi_mart",
+                                  "promo_effect_by_store", "frequent_article_pairs"])
 def test_matches_sql(spark, sf, name):
     fn = getattr(P, name)
     assert_same(fn(spark, sf), sf, getattr(P, name.upper() + "_SQL"))
@@ -81,3 +85,48 @@ def test_hand_computed_daily_conversion(spark):
     got = {tuple(r) for r in R.store_daily_conversion(heads, traffic).collect()}
     assert got == {("R1", D, 2, 16, Decimal("12.50")), ("R1", dt.date(2021, 1, 11), 0, 5, Decimal("0.00")),
                    ("R2", D, 0, 0, None)}
+
+
+LINES = "billnum long, material long, qty long, rpa_sat decimal(17,2), calday date"
+
+
+def test_promotion_marks_a_line_once(spark):
+    jan, feb = dt.date(2021, 1, 5), dt.date(2021, 2, 1)
+    cents = Decimal("10.00")
+    items = spark.createDataFrame([
+        (1, 7, 2, cents, jan),      # two coupons, both promoted
+        (2, 7, 1, cents, jan),      # no coupon
+        (3, 7, 4, cents, jan),      # a coupon without a promotion: neither
+        (2, 8, 9, cents, jan),      # an article that no coupon promotes here
+        (4, 7, 1, cents, feb),      # another month, without a promoted line
+        (1, 7, None, None, jan), (5, 7, 1, cents, jan), (1, 7, 1, cents, None)], LINES)
+    heads = spark.createDataFrame([(1, "S1 "), (2, "S1"), (2, "S1"), (3, "S1"), (4, "S1"), (None, "S1")], "billnum long, plant string")
+    coupons = spark.createDataFrame([(1, "P", " 7"), (1, "Q", "7"), (3, "P", "8"), (3, "X", "7"), (None, "P", "7"), (1, "P", "n/a")],
+                                    "billnum long, id_promo string, material string")
+    promos = spark.createDataFrame([("P", 7), ("P", 7), ("Q", 7), ("P", None)], "id_promo string, material long")
+    row, = R.promo_effect_by_store(items, heads, coupons, promos).collect()
+    # The second receipt has two headers, so its line counts twice.
+    assert tuple(row) == (dt.date(2021, 1, 1), "S1", 1, Decimal("10.00"), 2, Decimal("20.00"), 2)
+
+
+def test_article_pairs_equal_brute_force(spark):
+    r = random.Random(4)
+    bought = [(b, r.choice([1, 1, 1, 2, 3, 4, 5, 6, None]), r.choice([1, 2, 0, -1, None, 1])) for b in range(300) for _ in range(r.randint(0, 6))]
+    items = spark.createDataFrame([*bought, (None, 1, 1)], "billnum long, material long, qty long")
+    held = {}
+    for b, m, q in bought:
+        if m is not None and (q or 0) > 0:
+            held.setdefault(b, set()).add(m)
+    share = {m: sum(m in x for x in held.values()) for m in range(1, 7)}
+    for support in ("0.05", "0.2", "0"):
+        want = {}
+        for a, b in itertools.permutations(range(1, 7), 2):
+            n = sum({a, b} <= x for x in held.values())
+            if n and n >= Decimal(support) * len(held):
+                want[a, b] = (n, n / share[a], n / share[a] / (share[b] / len(held)))
+        got = {(p.material, p.other_material): (p.receipts, p.confidence, p.lift)
+               for p in baskets.frequent_article_pairs(baskets.receipt_baskets(items), support).collect()}
+        assert set(got) == set(want)
+        for pair, figures in want.items():
+            assert got[pair] == pytest.approx(figures, rel=1e-12)
+            assert got[pair][2] == got[pair[::-1]][2]

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 from granary.functions.hashing import hash_parts
 from granary.operators import staging as S
 from granary.operators import vault as V
+from granary.operators import vault_reports
 from granary.plans import vault as PV
 from tests.conftest import data_dir
 from tests.oracle import rows_of
@@ -141,6 +142,65 @@ def test_rerun_adds_nothing_and_versions_do_not_overlap(spark, vault_root):
         assert h.filter(F.col("loadenddate") <= F.col("loaddate")).count() == 0
 
 
+def test_integrity_report_finds_planted_faults(spark, vault_root):
+    tables = {t: PV.vault_table(spark, vault_root, t) for t in V.VAULT_TABLES}
+
+    def findings():
+        rows = vault_reports.integrity_report(vault_reports.key_rows(tables)).collect()
+        assert len(rows) == 39
+        return {(r.table_name, r.rule): r.findings for r in rows}
+    sound = findings()
+    assert all(n == 0 for (_, rule), n in sound.items() if rule == "primary_key")
+    # A hub row stored twice, a link row whose ticket is unknown, and a version without its key.
+    tables["hubbookings"] = tables["hubbookings"].union(tables["hubbookings"].limit(1))
+    link = tables["linkticketsbookings"]
+    stray = link.limit(1).withColumn("hubticketshashkey", F.lit("NONE")).withColumn("linkticketsbookingshashkey", F.lit("NEW"))
+    tables["linkticketsbookings"] = link.union(stray)
+    tables["satbookings"] = tables["satbookings"].union(tables["satbookings"].limit(1).withColumn("hubbookingshashkey", F.lit(None)))
+    changed = {rule: n - sound[rule] for rule, n in findings().items() if n != sound[rule]}
+    assert changed == {("hubbookings", "primary_key"): 2, ("linkticketsbookings", "hubtickets"): 1,
+                       ("satbookings", "primary_key"): 1, ("satbookings", "hubbookings"): 1}
+
+
+def test_route_mart_of_a_loaded_vault(spark, vault_root):
+    root = PV.run_folder(spark, "mart-test")
+    table = PV.store_route_mart(spark, lambda t: PV.stored_table(spark, vault_root, t), PV.open_warehouse(spark, root), root)
+    assert rows_of(spark.table(table)) == rows_of(PV.route_performance_mart(spark, data_dir("sf0.001")))
+
+
+def test_route_mart_by_hand(spark):
+    def at(day, hour=0, minute=0):
+        return T(2024, 3, day, hour, minute)
+    flights = spark.createDataFrame(
+        [("f1", "LED", "SVO", "Arrived"), ("f2", " led", "svo", "Cancelled "), ("f3", "LED", "SVO", "Arrived"), ("f4", "SVO", "LED", "Scheduled")],
+        "hubflightshashkey string, departure_airport string, arrival_airport string, status string")
+    departures = spark.createDataFrame(
+        [("f1", at(1), at(1, 0, 31)), ("f2", at(2), None), ("f3", at(3, 9), at(3, 8, 50)), ("f4", at(4), None)],
+        "hubflightshashkey string, scheduled_departure timestamp, actual_departure timestamp")
+    tickets = spark.createDataFrame([("l1", "f1"), ("l2", "f1"), ("l3", "f2"), ("l4", "gone")],
+                                    "linkflightsticketshashkey string, hubflightshashkey string")
+    fares = spark.createDataFrame([("l1", 10), ("l2", 20), ("l3", 5), ("l4", 99), ("unlinked", 99)],
+                                  "linkflightsticketshashkey string, amount int").withColumn("amount", F.col("amount").cast("decimal(10,2)"))
+    got = sorted(map(tuple, vault_reports.route_performance(flights, departures, tickets, fares).collect()))
+    march = dt.date(2024, 3, 1)
+    assert got == [(march, "LED", "SVO", 3, 1, 10.5, 3, 35), (march, "SVO", "LED", 1, 0, None, 0, 0)]
+
+
+def test_current_versions_leave_out_closed_ones(spark, vault_root):
+    for table in ("satflights", "satflightsairport", "satflightstickets"):
+        current = V.current_versions(PV.stored_table(spark, vault_root, table), V.SPECS[table])
+        history = PV.vault_table(spark, vault_root, table).where("loadenddate IS NULL").drop("loadenddate")
+        assert rows_of(current.select(*history.columns)) == rows_of(history)
+
+
+def test_a_repeated_run_is_logged_once(spark):
+    root = PV.run_folder(spark, "log-test")
+    for _ in range(2):
+        PV.load_log_append(spark, root, ["stg.a", "stg.b"], T(2024, 1, 1))
+    PV.load_log_append(spark, root, ["stg.a"], T(2024, 2, 1))
+    assert PV.read_log(spark, root).count() == 3
+
+
 def test_load_log(spark):
     log = PV.load_log_append_report(spark, data_dir("sf0.001"))
     assert log.count() == 42 and log.select("update_dt").distinct().count() == 7

@@ -37,6 +37,8 @@ CASES = {
     "sat_flights_airport": Q.SAT_FLIGHTS_AIRPORT_SQL,
     "sat_flights_aircrafts": Q.SAT_FLIGHTS_AIRCRAFTS_SQL,
     "sat_tickets_bookings": Q.SAT_TICKETS_BOOKINGS_SQL,
+    "route_performance_mart": Q.ROUTE_PERFORMANCE_MART_SQL,
+    "vault_integrity_report": Q.VAULT_INTEGRITY_REPORT_SQL,
 }
 
 
