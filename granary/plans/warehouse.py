@@ -133,7 +133,7 @@ def retail_refresh_job(spark: SparkSession, src: dict[str, DataFrame], root: str
             PT.load_months(rows.where(~inside), f"{db}.{name}", day)
             PT.analyze(spark, f"{db}.{name}")
         elif name == "bills_head":
-            PT.load_months(rows.where(F.col(day).isNull()), f"{db}.{name}", day)
+            PT.reload_undated(rows, f"{db}.{name}", day)
     for name, schema in {"coupons": schemas.COUPONS, "promos": schemas.PROMOS}.items():
         if not spark.catalog.tableExists(f"{db}.{name}"):
             PT.create_table(spark, f"{db}.{name}", schema, f"{root}/{name}")
@@ -243,31 +243,42 @@ def traffic_source_load(spark: SparkSession, folder: str) -> DataFrame:
 def remote_schema_import(spark: SparkSession, folder: str) -> DataFrame:
     """Register every table of a folder as a view by its name; list names, columns and rows."""
     names = [n[: -len(".parquet")] for n in list_names(spark, folder) if n.endswith(".parquet")]
-    parts = []
+    out = spark.createDataFrame([], "table_name string, n_columns int, n_rows bigint")
     for n in names:
         read_table(spark, folder, n).createOrReplaceTempView(n)
-        parts.append(spark.sql(f"SELECT '{n}' AS table_name, {len(spark.table(n).columns)} AS n_columns, "
-                               f"count(*) AS n_rows FROM `{n}`"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", F.col("n_columns").cast("int"), F.col("n_rows").cast("bigint"))
+        out = out.union(spark.sql(f"SELECT '{n}', {len(spark.table(n).columns)}, count(*) FROM `{n}`"))
+    return out
+
+
+STATS_PREFIX = "exact_stats"
 
 
 def table_stats(spark: SparkSession, table: str) -> DataFrame:
-    """Record the table's statistics in the catalog and return, per column in table order,
-    the row count, NULL count and exact number of distinct non-NULL values (one pass)."""
+    """Count rows and, per column in table order, NULLs and distinct non-NULL values, and record the figures with the table.
+
+    Spark's own statistics, which the planner reads, hold estimates of distinct
+    values; they are refreshed too. The exact figures become properties of the
+    table: see ``recorded_stats``.
+    """
     PT.analyze(spark, table)
     df = spark.table(table)
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_z{i}"), F.count_distinct(F.col(c)).alias(f"_d{i}")]
-    row = df.agg(*aggs)
-    per_col = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_n").cast("bigint").alias("n_rows"),
-                                 F.col(f"_z{i}").cast("bigint").alias("n_nulls"),
-                                 F.col(f"_d{i}").cast("bigint").alias("n_distinct")) for i, c in enumerate(cols)])
-    return row.select(F.inline(per_col))
+    aggs = [F.count(F.lit(1))]
+    for c in df.columns:
+        aggs += [F.count_if(F.col(c).isNull()), F.count_distinct(F.col(c))]
+    n_rows, *counts = df.agg(*aggs).first()
+    rows = [(c, n_rows, counts[2 * i], counts[2 * i + 1]) for i, c in enumerate(df.columns)]
+    names = ("n_rows", "n_nulls", "n_distinct")
+    pairs = ", ".join(f"'{STATS_PREFIX}.{name}.{c}' = '{n}'" for c, *figures in rows for name, n in zip(names, figures))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
+    return recorded_stats(spark, table)
+
+
+def recorded_stats(spark: SparkSession, table: str) -> DataFrame:
+    """The exact figures last recorded with a table by ``table_stats``, in table order."""
+    found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    rows = [(c, *(int(found[f"{STATS_PREFIX}.{name}.{c}"]) for name in ("n_rows", "n_nulls", "n_distinct")))
+            for c in spark.table(table).columns if f"{STATS_PREFIX}.n_rows.{c}" in found]
+    return spark.createDataFrame(rows, "column_name string, n_rows bigint, n_nulls bigint, n_distinct bigint")
 
 
 MONTHLY_PARTITION_WRITE_SQL = "SELECT *, CAST(date_trunc('month', calday) AS DATE) AS part_month FROM bills_item"

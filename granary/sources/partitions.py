@@ -64,15 +64,16 @@ def _overwrite_months(df: DataFrame, table: str) -> tuple[int, set[dt.date]]:
     return int(seen.get["n"] or 0), set(seen.get["months"] or [])
 
 
-def empty_months(spark: SparkSession, table: str, months: list[dt.date]) -> None:
-    """Replace each listed month with no rows."""
+def empty_months(spark: SparkSession, table: str, months: list[dt.date | None]) -> None:
+    """Replace each listed month with no rows; None stands for the rows without a day."""
     cols = [c for c in _table_columns(spark, table) if c != PART]
     schema = T.StructType([f for f in spark.table(table).schema.fields if f.name != PART])
     view = f"empty_{uuid.uuid4().hex[:10]}"
     spark.createDataFrame([], schema).createOrReplaceTempView(view)
     try:
         for m in months:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PART} = DATE '{m.isoformat()}') "
+            value = f"DATE '{m.isoformat()}'" if m else "NULL"
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PART} = {value}) "
                       f"SELECT {', '.join(cols)} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
@@ -97,6 +98,14 @@ def load_months(df: DataFrame, table: str, day: str) -> None:
     _overwrite_months(with_month(df, F.col(day)), table)
 
 
+def reload_undated(source: DataFrame, table: str, day: str) -> int:
+    """Replace the table's rows without a day with those of the source, also when it has none left; returns their number."""
+    written, _ = _overwrite_months(with_month(source.where(F.col(day).isNull()), F.col(day)), table)
+    if not written:
+        empty_months(source.sparkSession, table, [None])
+    return written
+
+
 def reload_months(start: str | dt.date, end: str | dt.date) -> list[dt.date]:
     """Months m with first_month(start) <= m < end."""
     return month_starts(as_date(start), as_date(end))

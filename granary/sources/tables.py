@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-
-def table_path(folder: str, name: str) -> str:
-    """Path of table ``name``: ``folder/name.parquet``, or ``folder/name`` when only that exists locally."""
-    single = os.path.join(folder, f"{name}.parquet")
-    local = single.removeprefix("file:")
-    if local.startswith("/") and not os.path.exists(local) and os.path.exists(os.path.join(folder, name).removeprefix("file:")):
-        return os.path.join(folder, name)
-    return single
+from granary.sources.store import exists
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder; the Parquet footer carries its declared types."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read ``folder/name.parquet``, or ``folder/name`` when only that exists; the footer carries the declared types."""
+    path = f"{folder.rstrip('/')}/{name}"
+    single = f"{path}.parquet"
+    return spark.read.parquet(path if exists(spark, path) and not exists(spark, single) else single)

@@ -9,6 +9,7 @@ from granary.plans.retail import store_kpi_mart
 from granary.session import run_folder
 from granary.sources import csv as CSV
 from granary.sources import partitions as PT
+from granary.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.oracle import rows_of, sql_rows
 
@@ -128,6 +129,34 @@ def test_refresh_rerun_is_stable(spark):
     assert counts["coupons"] == spark.read.parquet(f"{folder}/coupons.parquet").count()
 
 
+def test_a_header_that_gets_its_day_later_counts_once(spark):
+    root = run_folder(spark, "late-day")
+    db = W.open_warehouse(spark, root)
+    day = D(2021, 1, 10)
+    src = {n: spark.read.parquet(f"{data_dir('sf0.001')}/{n}.parquet").limit(0) for n in W.RETAIL}
+
+    def with_row(name, **values):
+        row = {c: values.get(c) for c in src[name].columns}
+        return spark.createDataFrame([tuple(row.values())], src[name].schema)
+    src["bills_item"] = with_row("bills_item", billnum=1, billitem=10, material=5, qty=2, rpa_sat=Decimal("100.00"), calday=day)
+    src["traffic"] = with_row("traffic", plant="S1", date="10.01.2021", time="100000", frame_id="f", quantity=4)
+    for known in (None, day, day):
+        src["bills_head"] = with_row("bills_head", billnum=1, plant="S1", calday=known)
+        W.retail_refresh_job(spark, src, root, db)
+        mart, = spark.table(f"{db}.{W.mart_table_name(W.DATE_FROM, W.DATE_TO)}").collect()
+        assert (mart.plant, mart.rev, mart.bill_qty) == ("S1", Decimal("100.00"), 1)
+        assert [r.calday for r in spark.table(f"{db}.bills_head").collect()] == [known]
+
+
+def test_schema_import_of_a_folder_without_tables(spark, workdir):
+    assert W.remote_schema_import(spark, workdir).count() == 0
+
+
+def test_tables_stored_as_plain_folders(spark, workdir):
+    spark.range(3).write.parquet(f"{workdir}/numbers")
+    assert read_table(spark, f"file:{workdir}", "numbers").count() == 3
+
+
 def test_mart_materialize_twice(spark, sf):
     a = W.mart_materialize(spark, sf).collect()
     b = W.mart_materialize(spark, sf).collect()
@@ -150,5 +179,6 @@ def test_table_stats_records_statistics(spark):
         .option("path", f"{root}/items").saveAsTable(t)
     stats = {r.column_name: (r.n_rows, r.n_nulls, r.n_distinct) for r in W.table_stats(spark, t).collect()}
     assert stats["billnum"] == (2, 0, 1) and stats["qty"] == (2, 1, 1) and stats["calday"] == (2, 1, 1)
+    assert rows_of(W.recorded_stats(spark, t)) == rows_of(W.table_stats(spark, t))
     desc = {r.info_name: r.info_value for r in spark.sql(f"DESCRIBE TABLE EXTENDED {t} qty").collect()}
     assert desc["num_nulls"] == "1"
