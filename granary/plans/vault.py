@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from granary.functions.dates import ntz_literal
 from granary.functions.hashing import with_hash_diff, with_hub_key, with_link_key
+from granary.functions.joins import is_small
 from granary.operators import staging as S
 from granary.operators import vault as V
 from granary.operators import vault_reports
@@ -110,27 +111,39 @@ def _empty_hub(spark: SparkSession, spec: V.HubSpec, staged: DataFrame) -> DataF
     return spark.createDataFrame([], V.hub_schema(spec, bk_type))
 
 
+def stored_matches(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Rows of a stored table whose key the (small) batch has, found where they lie: no other row is shuffled."""
+    return table.join(F.broadcast(batch.select(key)), key, "left_semi").select(*table.columns)
+
+
 def load_vault(spark: SparkSession, staged: dict[str, DataFrame], root: str) -> None:
     """Append hubs, then links, then satellites from staged batches.
 
     Tables of one kind do not depend on each other, so their appends run as
-    concurrent Spark jobs; each kind waits for the one before.
+    concurrent Spark jobs; each kind waits for the one before. Of the stored
+    tables, only rows with keys of the batch take part; a batch too large to be
+    sent to every executor is joined with the whole table.
     """
+    small = {name: is_small(batch) for name, batch in staged.items()}
+
+    def known(table, spec, key):
+        return stored_matches(table, staged[spec.source], key) if small[spec.source] else table
+
     def hub(spec):
         src = staged[spec.source]
         path = vault_path(root, spec.table)
         table = store.read_or_empty(spark, path, V.hub_schema(spec, src.schema[spec.business_key].dataType))
-        return lambda: store.append(V.hub_new_rows(table, src, spec), path)
+        return lambda: store.append(V.hub_new_rows(known(table, spec, spec.hash_key), src, spec), path)
 
     def link(spec):
         path = vault_path(root, spec.table)
         table = store.read_or_empty(spark, path, V.link_schema(spec))
-        return lambda: store.append(V.link_new_rows(table, staged[spec.source], spec), path)
+        return lambda: store.append(V.link_new_rows(known(table, spec, spec.hash_key), staged[spec.source], spec), path)
 
     def sat(spec):
         src = staged[spec.source]
         path = vault_path(root, spec.table)
-        table = spark.read.parquet(path) if store.exists(spark, path) else None
+        table = known(spark.read.parquet(path), spec, spec.key) if store.exists(spark, path) else None
         return lambda: store.append(V.sat_new_events(table, src, spec), path)
 
     _all([hub(s) for s in V.HUBS])

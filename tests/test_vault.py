@@ -193,6 +193,23 @@ def test_current_versions_leave_out_closed_ones(spark, vault_root):
         assert rows_of(current.select(*history.columns)) == rows_of(history)
 
 
+def test_a_small_batch_shuffles_only_the_stored_rows_it_names(spark, vault_root):
+    batch = spark.read.parquet(PV.stage_path(vault_root, "flights")).limit(5)
+    for table, key in (("hubflights", "hubflightshashkey"), ("linkflightsaircrafts", "linkflightsaircraftshashkey")):
+        stored = PV.stored_table(spark, vault_root, table)
+        known = PV.stored_matches(stored, batch, key)
+        assert known.count() == batch.select(key).distinct().count() < stored.count()
+        new_rows = V.hub_new_rows if table.startswith("hub") else V.link_new_rows
+        plan = new_rows(known, batch, V.SPECS[table])._jdf.queryExecution().executedPlan().toString()
+        # The plan lists a step above its inputs: the stored table is reduced below its shuffle.
+        stored_side = plan[plan.index("LeftAnti") + 1:]
+        assert "LeftSemi, BuildRight" in stored_side
+        below = stored_side[stored_side.index("LeftSemi"):]
+        assert "Exchange" not in below[:below.index("FileScan")]
+    assert V.hub_new_rows(PV.stored_matches(PV.stored_table(spark, vault_root, "hubflights"), batch, "hubflightshashkey"),
+                          batch, V.SPECS["hubflights"]).count() == 0
+
+
 def test_a_repeated_run_is_logged_once(spark):
     root = PV.run_folder(spark, "log-test")
     for _ in range(2):
