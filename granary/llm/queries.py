@@ -83,10 +83,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def mixture(docs: DataFrame, share: float, epochs: int) -> DataFrame:
     """Documents mixed to equal weights of domains, of languages in a domain and of sources in a language.
 
-    The domain of a source is its name without the last digit, which numbers
-    the deliveries of one origin.
+    The domain of a source is its name without the digits at its end, which
+    number the deliveries of one origin.
     """
-    domain = F.regexp_replace("source", "[0-9]$", "")
+    domain = F.regexp_replace("source", "[0-9]+$", "")
     return mixing.mix(docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, share, epochs)
 
 
