@@ -5,8 +5,8 @@ the same piece of text, up to the longest phrase. Only these windows are
 counted. Spark's ROLLUP then sums them over ever shorter prefixes, which gives
 the count of every shorter phrase, of every word and of all words at once.
 
-A frequent phrase has only frequent pairs of neighbours. So pairs are counted
-first, and a window ends early where a pair is too rare to be part of any
+A frequent phrase holds only frequent words, pairs and triples. So these are
+counted first, and a window ends early where it could not be part of any
 frequent phrase; that changes no count of a frequent phrase.
 """
 
@@ -19,20 +19,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.functions.joins import broadcast_if_small
 from granary.llm.common import key_filter, passes, stash, text_slices, whole_text
 from granary.llm.words import Words, byte_kinds, split_words
 
 KINDS = byte_kinds(b" \t", b".,;:!?\n\v\f\r")
 
 
-def _pairs(words: Words, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words followed by another in the same piece, and a hash of each such pair and its group."""
-    at = np.flatnonzero((words.row[1:] == words.row[:-1]) & (words.piece[1:] == words.piece[:-1]))
-    sums = words.checksums().astype(np.uint64)
-    key = sums[words.code[at]] << np.uint64(32) | sums[words.code[at + 1]]
-    key ^= group[words.row[at]].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return at, (key ^ key >> np.uint64(32)).view(np.int64)
+# Runs of up to so many words are counted to find where windows may end.
+COUNTED = 3
+
+
+def _runs(words: Words, group: np.ndarray, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 1 to ``longest`` words in one piece: which words begin a run that may be frequent, and hashes of the runs.
+
+    ``filters`` tell which runs of 1 word, 2 words and so on are frequent;
+    longer ones may be frequent if both runs that are one word shorter may be.
+    """
+    sums = words.checksums().astype(np.uint64)[words.code]
+    key = group[words.row].astype(np.uint64)
+    may = np.ones(len(key), bool)
+    for k in range(longest):
+        if k:
+            may, key = may[:-1] & may[1:], key[:-1]
+        if k == 1:
+            may &= (words.row[1:] == words.row[:-1]) & (words.piece[1:] == words.piece[:-1])
+        key = (key ^ sums[k:]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(32)
+        if k < len(filters):
+            may &= passes(filters[k], key)
+        yield may, key
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int, lang_col: str, text_col: str) -> DataFrame:
@@ -44,31 +60,30 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, lang_col: str, text
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.crc32(lang.cast("binary")).alias("lang_key"), whole_text(text_col).alias("text"))
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filters = []
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [f.value for f in filters]
         for part in text_slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_pairs(split_words(part["text"], KINDS), part["lang_key"].to_numpy())[1])], ["pair"])
+            *_, (may, key) = _runs(split_words(part["text"], KINDS), part["lang_key"].to_numpy(), len(known) + 1, known)
+            yield pa.RecordBatch.from_arrays([pa.array(key[may].view(np.int64))], ["run"])
 
-    common = texts.mapInArrow(pairs, "pair long").groupBy("pair").count().where(F.col("count") >= least)
-    shared = docs.sparkSession.sparkContext.broadcast(key_filter(common.select("pair")))
+    for _ in range(min(COUNTED, longest)):
+        common = texts.mapInArrow(runs, "run long").groupBy("run").count().where(F.col("count") >= least)
+        filters.append(docs.sparkSession.sparkContext.broadcast(key_filter(common.select("run"))))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [f.value for f in filters]
         for part in text_slices(batches, "text"):
             words = split_words(part["text"], KINDS)
-            if not len(words.code):
-                continue
-            at, key = _pairs(words, part["lang_key"].to_numpy())
-            follows = np.zeros(len(words.code) + longest, bool)
-            follows[at] = passes(shared.value, key)
             langs = part["lang"].dictionary_encode()
-            same = langs.indices.to_numpy()[words.row].astype(np.int64)
-            inside, columns = np.ones(len(words.code), bool), []
-            for k in range(longest):
+            same, columns = langs.indices.to_numpy()[words.row].astype(np.int64), []
+            for k, (may, _) in enumerate(_runs(words, part["lang_key"].to_numpy(), longest, known)):
                 # 0 stands for no word.
-                lead = np.where(inside, np.roll(words.code, -k) + 1, 0)
+                lead = np.zeros(len(same), np.int64)
+                lead[:len(may)][may] = words.code[k:][may] + 1
                 columns.append(lead)
                 same = np.unique(same * (len(words.distinct) + 1) + lead, return_inverse=True)[1]
-                inside &= follows[k:k + len(inside)]
             _, first, n = np.unique(same, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [part["lang"].take(pa.array(words.row[first]))]
@@ -109,7 +124,7 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
         F.slice("words", F.col("k") + 1, F.size("words") - F.col("k")).alias("tail"))
     scored = (cuts.join(parts.select("lang", F.col("words").alias("head"), F.col("n").alias("l")), ["lang", "head"])
               .join(parts.select("lang", F.col("words").alias("tail"), F.col("n").alias("r")), ["lang", "tail"])
-              .join(totals, "lang"))
+              .join(broadcast_if_small(totals), "lang"))
     # Decimals of 38 digits hold these products exactly.
     score = F.expr("(CAST(1000 * a AS DECIMAL(19)) * CAST(total AS DECIMAL(18))) div "
                    "(CAST(l AS DECIMAL(19)) * CAST(r AS DECIMAL(18)))")
