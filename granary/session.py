@@ -13,13 +13,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-DEFAULT_CONF = {
+# Settings that jobs depend on at run time.
+RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Long texts would otherwise travel to Python in batches of any size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+DEFAULT_CONF = {
+    **RUNTIME_CONF,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Streaming state (distinct keys seen so far) grows with the data; RocksDB keeps it off the heap.
@@ -43,8 +49,8 @@ def build_session(app_name: str = "granary", master: str | None = None,
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set the runtime settings the jobs depend on, on an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for key, value in RUNTIME_CONF.items():
+        spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
