@@ -91,7 +91,7 @@ class TextEncoder:
 
     def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """As ``_raw``, for words of letters alone: one call takes many, since each ends with its only word end."""
-        lines = [" ".join(words[i:i + 500]) for i in range(0, len(words), 500)]
+        lines = [" ".join(words[i:i + 50]) for i in range(0, len(words), 50)]
         ids, _ = self._raw(lines)
         return ids, np.diff(np.flatnonzero(self.closes_word[ids]), prepend=-1)
 
