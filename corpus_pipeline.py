@@ -15,24 +15,27 @@ from pyspark.sql import functions as F
 from granary.functions.joins import broadcast_if_small
 from granary.llm import decontamination, queries, simhash, tokens, toxicity
 from granary.llm.common import stash
-from granary.session import run_folder
+from granary.session import apply_defaults, run_folder
 from granary.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
+    apply_defaults(spark)
     model = queries.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.score(F.col("text"), model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id."""
+    apply_defaults(spark)
     groups = simhash.near_duplicates(docs)
     return _without(docs, groups.where("doc_id != component_id").select("doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
+    apply_defaults(spark)
     found = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark"))
     return _without(docs, found.select("doc_id").distinct())
 
@@ -44,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files and return each document's place, length and checksum in them."""
+    apply_defaults(spark)
     target = run_folder(spark, "token-ids")
     tokens.write_token_files(docs, target, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
                              end_id=2, by_word=True)
