@@ -48,6 +48,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             last = max(first + 1, int(np.searchsorted(ends, base + limit, side="right")))
             yield batch.slice(first, last - first)
             first = last
+    # A worker outlives its task and would keep this memory from later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def key_filter(keys: DataFrame, bits: int = 27) -> np.ndarray:

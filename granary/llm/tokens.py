@@ -30,7 +30,7 @@ from granary.llm.words import byte_kinds, split_words
 # A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 17
 # Distinct words whose ids a worker remembers before it drops those not used lately.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 WHITE_SPACE = byte_kinds(b" \t\n\v\f\r")
 
 BLOCKS = ("shard int, start long, n_ids long, bits int, payload binary, "
