@@ -161,6 +161,40 @@ def warehouse_mart(spark: SparkSession, database: str, date_from: str | dt.date,
     return retail.store_kpi_for_range(items, heads, coupons, promos, traffic, date_from, date_to)
 
 
+def store_kpi_months(src: dict[str, DataFrame], path: str, months: list[dt.date] | None = None) -> None:
+    """Store the monthly KPI mart by month; with ``months``, compute and rewrite only those."""
+    mart = retail.store_kpi_by_month(*(src[name] for name in ("bills_item", "bills_head", "coupons", "promos", "traffic")))
+    if months is not None:
+        mart = mart.where(F.col("month").isin(months))
+    mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+
+
+def _month_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("rev").cast("decimal(27,2)").alias("rev"))
+
+
+def catch_up_kpi_months(src: dict[str, DataFrame], new_lines: DataFrame, path: str) -> DataFrame:
+    """Bring the stored monthly mart up to date after a later delivery of receipt lines.
+
+    ``src`` holds all lines, ``new_lines`` only those delivered since. Months
+    without new lines are neither computed nor written. Returns per month the mart's
+    rows, the new lines and the revenue before and after. Lines without a day belong to
+    no month. Doing it twice leaves the mart as it is.
+    """
+    spark = new_lines.sparkSession
+    # One row per month each.
+    added = new_lines.where("calday IS NOT NULL").groupBy(F.trunc("calday", "month").alias("month")).count().collect()
+    before = _month_revenue(spark, path).select("month", "rev").collect()
+    if added:
+        store_kpi_months(src, path, [r.month for r in added])
+    added = spark.createDataFrame(added, "month date, new_lines bigint")
+    before = spark.createDataFrame(before, "month date, rev_before decimal(27,2)")
+    return (_month_revenue(spark, path).join(added, "month", "left").join(before, "month", "left")
+            .select("month", "n_rows", F.coalesce("new_lines", F.lit(0)).cast("bigint").alias("new_lines"),
+                    "rev_before", F.col("rev").alias("rev_after")))
+
+
 # Jobs over a folder of source tables -------------------------------------
 
 def retail_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from granary.plans import funnel, quality, retail, vault, warehouse
+from granary.plans import bookings, funnel, quality, receipts, retail, vault, warehouse
 from granary.sources import partitions as PT
 from granary.session import run_folder
 from granary import schemas
@@ -22,6 +22,7 @@ REPORTS = [
     warehouse.store_daily_conversion,
     retail.promo_effect_by_store, retail.frequent_article_pairs, funnel.visitor_cohorts,
     vault.vault_integrity_report,
+    receipts.article_abc_classes, receipts.counter_outages, bookings.booking_amount_audit, funnel.conversion_paths,
 ]
 
 
