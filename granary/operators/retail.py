@@ -1,8 +1,8 @@
 """Per-store retail KPIs: sales, coupon discounts, visitor traffic and the mart.
 
 All date ranges are inclusive at both ends. Store codes compare without
-trailing blanks; a NULL code is its own group. Every job aggregates before it
-joins, so the joins move one row per receipt (or per store) instead of one
+trailing blanks; a NULL code is its own group. Most jobs aggregate before they
+join, so the joins move one row per receipt (or per store) instead of one
 row per receipt line, and the per-store groupings combine map-side, which keeps
 a hot store from landing in one task.
 """
@@ -140,9 +140,9 @@ def promo_effect_by_store(bills_item: DataFrame, bills_head: DataFrame, coupons:
              .join(broadcast_if_small(offers), ["id_promo", "material"], "left").repartition("billnum")
              .groupBy("billnum").agg(F.collect_set("material").alias("couponed"),
                                      F.collect_set(F.when(F.col("offered"), F.col("material"))).alias("promoted")))
-    lines = (bills_item.where("billnum IS NOT NULL AND calday IS NOT NULL AND material IS NOT NULL").repartition("billnum")
-             .groupBy(F.trunc("calday", "month").alias("month"), "billnum", "material")
-             .agg(F.sum("rpa_sat").alias("rev"), F.sum("qty").alias("qty")))
+    # Lines are summed after the joins only, without holding a group per receipt and article before them.
+    lines = bills_item.where("billnum IS NOT NULL AND calday IS NOT NULL AND material IS NOT NULL").select(
+        F.trunc("calday", "month").alias("month"), "billnum", "material", F.col("rpa_sat").alias("rev"), "qty")
     heads = (bills_head.where("billnum IS NOT NULL").repartition("billnum")
              .groupBy(store_code(F.col("plant")).alias("plant"), "billnum").agg(F.count(F.lit(1)).alias("n")))
 
