@@ -1,8 +1,7 @@
 """Receipt lines by store: cleaning, article classes and outages of the visitor counters.
 
-As in the KPI mart, a line pairs with every header of its receipt. Lines are
-summed per receipt before they meet the headers, and both sides are spread by
-receipt, so a hot store or article only ever adds partial sums to one task.
+As in the KPI mart, a line pairs with every header of its receipt. Both sides are
+spread by receipt, so a hot store or article only ever adds partial sums to one task.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 
 from granary.functions.text import store_code
 from granary.operators.retail import traffic_days
+from granary.session import run_folder
+from granary.sources import store
 
 
 def _receipt_stores(bills_head: DataFrame) -> DataFrame:
@@ -25,19 +26,35 @@ def article_abc_classes(bills_item: DataFrame, bills_head: DataFrame) -> DataFra
 
     Articles are 'A' until the ones placed before reach 80% of the store's
     positive revenue, 'B' until they reach 95%, and 'C' after that or without
-    positive revenue. Ties in revenue go by article number. Each store's articles are
-    ordered in one task, one row per article however many lines sold it.
+    positive revenue. Ties in revenue go by article number.
+
+    Articles are stored in ranges of this order, cut anywhere, so that a store of
+    any size is spread over tasks. Each range is ordered alone and goes on from
+    the number and revenue of its store's articles in the ranges before it.
     """
-    lines = (bills_item.where("billnum IS NOT NULL AND material IS NOT NULL").repartition("billnum")
-             .groupBy("billnum", "material").agg(F.sum("rpa_sat").alias("rev")))
-    revenue = F.coalesce(F.sum(F.col("rev") * F.col("n_head")), F.lit(0)).cast("decimal(27,2)")
+    spark = bills_item.sparkSession
+    lines = bills_item.where("billnum IS NOT NULL AND material IS NOT NULL").select("billnum", "material", "rpa_sat")
+    revenue = F.coalesce(F.sum(F.col("rpa_sat") * F.col("n_head")), F.lit(0)).cast("decimal(27,2)")
     sold = lines.join(_receipt_stores(bills_head), "billnum").groupBy("plant", "material").agg(revenue.alias("revenue"))
-    store = Window.partitionBy("plant")
-    placed = store.orderBy(F.desc("revenue"), "material")
+    path = run_folder(spark, "article-revenue")
+    store.replace(sold.repartitionByRange("plant", F.desc("revenue"), "material")
+                  .withColumn("part", F.spark_partition_id()), path)
+    sold = spark.read.parquet(path)
+
     gain = F.greatest(F.col("revenue"), F.lit(0)).cast("decimal(27,2)")
+    in_store = Window.partitionBy("plant")
+    earlier = in_store.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (sold.groupBy("plant", "part").agg(F.count(F.lit(1)).alias("n"), F.sum(gain).cast("decimal(33,2)").alias("gain"))
+             .select(F.col("plant").alias("in_plant"), F.col("part").alias("in_part"),
+                     F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_earlier"),
+                     F.coalesce(F.sum("gain").over(earlier), F.lit(0)).alias("gain_earlier"),
+                     F.sum("gain").over(in_store).cast("decimal(33,2)").alias("total")))
+    placed = Window.partitionBy("plant", "part").orderBy(F.desc("revenue"), "material")
     before = F.coalesce(F.sum(gain).over(placed.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    shares = sold.select("*", F.row_number().over(placed).cast("bigint").alias("place"),
-                         before.cast("decimal(33,2)").alias("before"), F.sum(gain).over(store).cast("decimal(33,2)").alias("total"))
+    ranked = sold.select("*", F.row_number().over(placed).alias("at"), before.alias("before"))
+    shares = ranked.join(parts, F.col("plant").eqNullSafe(F.col("in_plant")) & (F.col("part") == F.col("in_part"))).select(
+        "plant", "material", "revenue", (F.col("n_earlier") + F.col("at")).cast("bigint").alias("place"),
+        (F.col("gain_earlier") + F.col("before")).cast("decimal(33,2)").alias("before"), "total")
     # 80% and 95% as whole-number ratios, so that no share is rounded.
     return shares.select("plant", "material", "revenue", "place", F.expr(
         "CASE WHEN revenue <= 0 THEN 'C' WHEN before * 5 < total * 4 THEN 'A' WHEN before * 20 < total * 19 THEN 'B' ELSE 'C' END")

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -45,6 +46,28 @@ def test_the_article_that_crosses_a_limit_keeps_the_better_class(spark):
     assert got[11] == "A" and got[12] == "B"
 
 
+def test_articles_of_one_store_are_placed_in_several_tasks(spark):
+    n = 3000
+    items = spark.range(n).selectExpr("id AS billnum", "1L AS billitem", "id AS material", "1L AS qty",
+                                      "CAST(id DIV 100 AS DECIMAL(17,2)) AS rpa_sat", "DATE'2021-01-01' AS calday")
+    heads = spark.range(n).selectExpr("id AS billnum", "'S' AS plant")
+    # So few rows would otherwise be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = R.article_abc_classes(items, heads)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    order = sorted(range(n), key=lambda m: (-(m // 100), m))
+    want, before, total = [], 0, sum(m // 100 for m in order)
+    for place, m in enumerate(order, 1):
+        worth = m // 100
+        want.append((m, place, "C" if not worth else "A" if before * 100 < total * 80 else "B" if before * 100 < total * 95 else "C"))
+        before += worth
+    assert [(r.material, r.place, r.abc) for r in got.orderBy("place").collect()] == want
+    stored = spark.read.parquet(os.path.dirname(got.inputFiles()[0]))
+    assert stored.groupBy("part").count().agg({"count": "max"}).first()[0] < n
+
+
 def test_outage_spans_days_without_sales(spark):
     items = spark.createDataFrame([
         line(1, 1, 1, "1", day(1)), line(2, 1, 1, "2", day(2)), line(2, 2, 1, "3", day(5)), line(3, 1, 1, None, day(5)),
