@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.operators import vault as V
@@ -60,22 +60,28 @@ def integrity_rules() -> list[tuple[str, str]]:
             for rule in ["primary_key", *(OWNER[key] for key in _parent_keys(spec))]]
 
 
+def _as_bytes(key: str) -> Column:
+    """A hash key as the 16 bytes that its text spells, or any other text as it is."""
+    return F.when(F.col(key).rlike("^[0-9a-f]{32}$"), F.unhex(key)).otherwise(F.col(key).cast("binary"))
+
+
 def key_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, key, loaddate, parents)`` of every row of the vault tables, for ``integrity_report``.
 
     ``parents`` lists ``(parent, parent_key)``. Only satellites keep their
-    ``loaddate``, since it is part of their key.
+    ``loaddate``, since it is part of their key. Keys are stored as bytes, which
+    takes half the room of their hexadecimal text.
     """
     parts = []
     for name, df in tables.items():
         spec = V.SPECS[name]
         versioned = isinstance(spec, V.SatSpec)
-        parents = [F.struct(F.lit(OWNER[key]).alias("parent"), F.col(key).alias("parent_key")) for key in _parent_keys(spec)]
+        parents = [F.struct(F.lit(OWNER[key]).alias("parent"), _as_bytes(key).alias("parent_key")) for key in _parent_keys(spec)]
         parts.append(df.select(
-            F.lit(name).alias("table_name"), F.col(_own_key(spec)).alias("key"),
+            F.lit(name).alias("table_name"), _as_bytes(_own_key(spec)).alias("key"),
             (F.col("loaddate") if versioned else F.lit(None).cast("timestamp_ntz")).alias("loaddate"),
             (F.col(_own_key(spec)).isNull() | (F.col("loaddate").isNull() if versioned else F.lit(False))).alias("incomplete"),
-            F.array(*parents).cast("array<struct<parent:string,parent_key:string>>").alias("parents")))
+            F.array(*parents).cast("array<struct<parent:string,parent_key:binary>>").alias("parents")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -90,15 +96,22 @@ def integrity_report(keys: DataFrame) -> DataFrame:
     repeats = (keys.groupBy("table_name", "key", "loaddate", "incomplete").agg(F.count(F.lit(1)).alias("n"))
                .where("n > 1 OR incomplete").select("table_name", F.lit("primary_key").alias("rule"), "n"))
 
-    # A parent's own rows and all references to it meet by its name and key.
-    own = keys.where(F.col("key").isNotNull() & F.col("table_name").isin(list(OWNER.values()))).select(
-        F.col("table_name").alias("parent"), F.col("key").alias("parent_key"), F.lit(None).cast("string").alias("table_name"))
-    references = keys.select("table_name", F.inline("parents")).select("parent", "parent_key", "table_name")
-    per_child = own.union(references).groupBy("parent", "parent_key", "table_name").agg(F.count(F.lit(1)).alias("n"))
-    children = F.collect_list(F.when(F.col("table_name").isNotNull(), F.struct("table_name", "n")))
-    orphans = (per_child.groupBy("parent", "parent_key")
-               .agg(F.count_if(F.col("table_name").isNull()).alias("found"), children.alias("children"))
-               .where("found = 0").select(F.col("parent").alias("rule"), F.inline("children")))
+    # A parent's own rows and all references to it meet once, by its name and key. References are counted by the place
+    # of their table among the parent's children.
+    children: dict[str, list[str]] = {}
+    for name, rule in integrity_rules():
+        if rule != "primary_key":
+            children.setdefault(rule, []).append(name)
+    listed = F.create_map(*(F.lit(x) for parent, names in children.items() for x in (parent, names)))[F.col("parent")]
+    own = keys.where(F.col("key").isNotNull() & F.col("table_name").isin(list(children))).select(
+        F.col("table_name").alias("parent"), F.col("key").alias("parent_key"), F.lit(0).alias("place"))
+    references = (keys.select("table_name", F.inline("parents"))
+                  .select("parent", "parent_key", F.array_position(listed, F.col("table_name")).cast("int").alias("place")))
+    counts = [F.count_if(F.col("place") == i).alias(f"n{i}") for i in range(max(map(len, children.values())) + 1)]
+    orphans = (own.union(references).groupBy("parent", "parent_key").agg(*counts).where("n0 = 0")
+               .select("parent", F.inline(F.arrays_zip(listed.alias("table_name"), F.array(
+                   *(F.col(f"n{i}") for i in range(1, len(counts)))).alias("n"))))
+               .where("n > 0").select("table_name", F.col("parent").alias("rule"), "n"))
 
     rules = keys.sparkSession.createDataFrame(integrity_rules(), "table_name string, rule string")
     found = repeats.unionByName(orphans).groupBy("table_name", "rule").agg(F.sum("n").alias("n"))
