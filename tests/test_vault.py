@@ -162,6 +162,22 @@ def test_integrity_report_finds_planted_faults(spark, vault_root):
                        ("satbookings", "primary_key"): 1, ("satbookings", "hubbookings"): 1}
 
 
+def test_integrity_report_by_hand(spark):
+    # Made-up keys, one of them no hash; every table has one row, and all keys exist but those.
+    tables = {}
+    for name, spec in V.SPECS.items():
+        keys = {vault_reports._own_key(spec), *vault_reports._parent_keys(spec)}
+        odd = {("linkticketsbookings", "hubticketshashkey"): "'NONE'", ("satbookings", "hubbookingshashkey"): "CAST(NULL AS STRING)"}
+        tables[name] = spark.range(1).selectExpr("TIMESTAMP_NTZ'2024-01-01' AS loaddate", *(
+            f"{odd.get((name, key), 'repeat(' + repr('ab') + ', 16)')} AS {key}" for key in keys))
+    stored = vault_reports.key_rows(tables)
+    assert dict(stored.dtypes)["key"] == "binary"
+    found = {(r.table_name, r.rule): r.findings for r in vault_reports.integrity_report(stored).collect()}
+    assert len(found) == 39
+    assert {rule: n for rule, n in found.items() if n} == {
+        ("linkticketsbookings", "hubtickets"): 1, ("satbookings", "primary_key"): 1, ("satbookings", "hubbookings"): 1}
+
+
 def test_route_mart_of_a_loaded_vault(spark, vault_root):
     root = PV.run_folder(spark, "mart-test")
     table = PV.store_route_mart(spark, lambda t: PV.stored_table(spark, vault_root, t), PV.open_warehouse(spark, root), root)
