@@ -226,6 +226,21 @@ def test_a_small_batch_shuffles_only_the_stored_rows_it_names(spark, vault_root)
                           batch, V.SPECS["hubflights"]).count() == 0
 
 
+def test_what_a_batch_sends_to_executors_does_not_grow_with_its_keys(spark, workdir):
+    keys = spark.range(300_000).select(F.upper(F.md5(F.col("id").cast("string"))).alias("k"))
+    keys.union(spark.createDataFrame([(None,)], "k string")).write.parquet(workdir + "/stored")
+    keys.where("k < '8'").write.parquet(workdir + "/batch")
+    stored, batch = spark.read.parquet(workdir + "/stored"), spark.read.parquet(workdir + "/batch")
+    before = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", str(8 << 20))
+    try:
+        known = PV.stored_matches(stored, batch, "k").agg(F.count_if(F.col("k") < "8"), F.count("*")).first()
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", before)
+    assert known[0] == batch.count()  # none is missed
+    assert known[1] < 1.05 * known[0]
+
+
 def test_a_repeated_run_is_logged_once(spark):
     root = PV.run_folder(spark, "log-test")
     for _ in range(2):
