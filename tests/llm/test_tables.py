@@ -133,6 +133,16 @@ def test_no_near_line_is_missed(spark):
     assert {x.doc_id for x in lines.remove_near_lines(docs).where("n_removed = 1").collect()} == near
 
 
+def test_lines_that_share_only_common_words_share_no_key(spark):
+    r = random.Random(9)
+    common = ["".join(r.choice("abcdefgh") for _ in range(3)) for _ in range(20)]
+    texts = [" ".join([*r.choices(common, k=7), *(f"only{i}x{k}" for k in range(8))]) for i in range(400)]
+    table = lines.line_table(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
+    keys = table.select("same", F.explode(lines._keys(F.col("words"), lines._word_counts(table), 0.8)).alias("key"))
+    assert keys.count() == 400 * 7
+    assert keys.groupBy("key").count().where("count > 1").count() == 0
+
+
 def test_very_long_lines(spark):
     long = "word " * 100_000
     docs = spark.createDataFrame([(1, long), (2, long), (3, "word")], "doc_id long, text string")
