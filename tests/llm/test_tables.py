@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from granary.llm import embeddings, lines, mixing
-from granary.llm.common import connected_components
+from granary.llm.common import connected_components, stash
 
 
 def test_components_of_chains_and_stars(spark):
@@ -143,6 +143,23 @@ def test_lines_that_share_only_common_words_share_no_key(spark):
     assert keys.groupBy("key").count().where("count > 1").count() == 0
 
 
+def test_lines_to_compare_are_read_without_shuffling_texts(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stash(df, name)
+    monkeypatch.setattr(lines, "stash", noted)
+    docs = spark.createDataFrame([(i, f"one two three four five six seven eight nine {i}") for i in range(5)], "doc_id long, text string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert lines.remove_near_lines(docs).where("n_removed = 1").count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "SortMergeJoin" not in plans["near-texts"]
+
+
 def test_very_long_lines(spark):
     long = "word " * 100_000
     docs = spark.createDataFrame([(1, long), (2, long), (3, "word")], "doc_id long, text string")
