vault_integrity_report: group source states once, not once per run

Symptom: staging several runs in one pass copied each source state for every later run before grouping.
Evidence: on the large input, tickets, flights, fares and bookings sent 4.2 million rows to the grouping for 1.2 million states.
Fix: a state is grouped under the first run that sees it; a running maximum per key then gives the state current at each run.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1207 -> 1052 s, shuffle 8.74 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.48 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 537 -> 671 MB; at 6 GB of input CPU 4991 -> 4027 s, shuffle 53.26 -> 28.53 GB, spill 1.50 -> 0.00 GB, read 27.70 -> 20.73 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 1241 -> 1168 s, shuffle 8.49 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.42 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 705 MB.

@@ -11,9 +11,10 @@ when ``last_update >= M`` or ``deleted >= M``. Staged rows get their hash keys,
 ``loaddate = R`` and the record source.
 
 Several runs can be staged in one pass (``runs`` is a list of (R, M)): each
-state is paired only with the runs at which it is visible, and the current
-state per (key, run) is found with a max-aggregate that combines map-side, so
-a key with very many states never gathers in one task.
+state counts once, for the first run that sees it. A max-aggregate that combines
+map-side keeps one state per key and such run, so a key with very many states
+never gathers in one task; a running maximum then gives the state current at
+every run.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.dates import ntz_literal
@@ -112,15 +113,22 @@ def current_states(states: DataFrame, keys: list[str], runs: list[Run]) -> DataF
     """
     cols = states.columns
     rest = [c for c in cols if c not in keys and c not in ("last_update", "deleted")]
-    paired = states.withColumn(
-        "_run", F.explode(F.filter(_runs_array(runs), lambda r: r["run_ts"] >= visible_from(states))))
     best = F.max(F.struct(F.col("last_update").alias("_lu"), F.col("deleted").isNotNull().alias("_del"),
                           *[F.col(c) for c in rest], F.col("last_update"), F.col("deleted"))).alias("_s")
-    picked = paired.groupBy(*keys, "_run").agg(best)
-    return picked.select(*[F.col(k) for k in keys], *[F.col("_s." + c).alias(c) for c in rest],
-                         F.col("_s.last_update").alias("last_update"), F.col("_s.deleted").alias("deleted"),
-                         F.col("_run.run_ts").alias("run_ts"), F.col("_run.mark").alias("mark")) \
-        .select(*cols, "run_ts", "mark")
+    times = F.array(*[ntz_literal(r.run_ts) for r in runs])
+    since = F.array_min(F.filter(times, lambda t: t >= visible_from(states)))
+    current = states.withColumn("_since", since).where("_since IS NOT NULL").groupBy(*keys, "_since").agg(best)
+    following = F.lit(None).cast("timestamp_ntz")
+    if len(runs) > 1:
+        w = Window.partitionBy(*keys).orderBy("_since")
+        current = current.select(*keys, "_since", F.max("_s").over(w).alias("_s"), F.lead("_since").over(w).alias("_next"))
+        following = F.col("_next")
+    covered = F.filter(_runs_array(runs), lambda r: (r["run_ts"] >= F.col("_since"))
+                       & (following.isNull() | (r["run_ts"] < following)))
+    return current.withColumn("_run", F.explode(covered)).select(
+        *[F.col(k) for k in keys], *[F.col("_s." + c).alias(c) for c in rest],
+        F.col("_s.last_update").alias("last_update"), F.col("_s.deleted").alias("deleted"),
+        F.col("_run.run_ts").alias("run_ts"), F.col("_run.mark").alias("mark")).select(*cols, "run_ts", "mark")
 
 
 def changed_since_mark(current: DataFrame) -> DataFrame:
