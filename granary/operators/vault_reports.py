vault_integrity_report: read the keys of the vault once

Symptom: the report read its table of keys three times and shuffled every key twice.
Evidence: on the large input it read 7.1 million rows of a table of 2.9 million: for repeated keys, for parents and for references.
Fix: repeated keys are marked while the rows of a table still lie together by key, so one pass and one grouping find all faults.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1207 -> 1052 s, shuffle 8.74 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.48 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 537 -> 671 MB; at 6 GB of input CPU 4991 -> 4027 s, shuffle 53.26 -> 28.53 GB, spill 1.50 -> 0.00 GB, read 27.70 -> 20.73 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 1241 -> 1168 s, shuffle 8.49 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.42 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 705 MB.

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.operators import vault as V
 
 # Which table each hub or link hash key identifies.
 OWNER = {spec.hash_key: spec.table for spec in [*V.HUBS, *V.LINKS]}
+REFERENCES = "array<struct<parent:string,parent_key:binary>>"
 
 
 def route_performance(flights: DataFrame, departures: DataFrame, tickets: DataFrame, fares: DataFrame) -> DataFrame:
@@ -66,22 +68,27 @@ def _as_bytes(key: str) -> Column:
 
 
 def key_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """``(table_name, key, loaddate, parents)`` of every row of the vault tables, for ``integrity_report``.
+    """``(table_name, key, parents)`` of every row of the vault tables, for ``integrity_report``.
 
-    ``parents`` lists ``(parent, parent_key)``. Only satellites keep their
-    ``loaddate``, since it is part of their key. Keys are stored as bytes, which
-    takes half the room of their hexadecimal text.
+    ``parents`` lists ``(parent, parent_key)``; a row that breaks its primary key also
+    lists ``('primary_key', table_name)``. Only hubs and links keep their ``key``, since
+    nothing refers to a satellite. Keys are stored as bytes, which takes half the room of
+    their hexadecimal text.
     """
     parts = []
     for name, df in tables.items():
         spec = V.SPECS[name]
         versioned = isinstance(spec, V.SatSpec)
-        parents = [F.struct(F.lit(OWNER[key]).alias("parent"), _as_bytes(key).alias("parent_key")) for key in _parent_keys(spec)]
+        # A satellite's key is its hash key with the load time. Its rows already lie together by that, so this moves few.
+        primary = [_own_key(spec), *(["loaddate"] if versioned else [])]
+        shared = F.count(F.lit(1)).over(Window.partitionBy(*primary)) > 1
+        faulty = reduce(or_, (F.col(c).isNull() for c in primary), shared)
+        parents = F.array(*(F.struct(F.lit(OWNER[key]).alias("parent"), _as_bytes(key).alias("parent_key"))
+                            for key in _parent_keys(spec))).cast(REFERENCES)
+        fault = F.array(F.struct(F.lit("primary_key").alias("parent"), F.lit(name).cast("binary").alias("parent_key")))
         parts.append(df.select(
-            F.lit(name).alias("table_name"), _as_bytes(_own_key(spec)).alias("key"),
-            (F.col("loaddate") if versioned else F.lit(None).cast("timestamp_ntz")).alias("loaddate"),
-            (F.col(_own_key(spec)).isNull() | (F.col("loaddate").isNull() if versioned else F.lit(False))).alias("incomplete"),
-            F.array(*parents).cast("array<struct<parent:string,parent_key:binary>>").alias("parents")))
+            F.lit(name).alias("table_name"), (F.lit(None).cast("binary") if versioned else _as_bytes(_own_key(spec))).alias("key"),
+            F.when(faulty, F.concat(parents, fault)).otherwise(parents).alias("parents")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -90,30 +97,27 @@ def integrity_report(keys: DataFrame) -> DataFrame:
 
     ``primary_key`` counts rows whose key is incomplete or shared with another
     row. A rule named after a parent table counts rows whose hash key is not in
-    that table, NULL included. All tables are checked together: one grouping
-    finds repeats, one finds missing parents.
+    that table, NULL included. All tables are checked together, in one pass and
+    one grouping.
     """
-    repeats = (keys.groupBy("table_name", "key", "loaddate", "incomplete").agg(F.count(F.lit(1)).alias("n"))
-               .where("n > 1 OR incomplete").select("table_name", F.lit("primary_key").alias("rule"), "n"))
-
     # A parent's own rows and all references to it meet once, by its name and key. References are counted by the place
-    # of their table among the parent's children.
+    # of their table among the parent's children, own rows at place 0.
     children: dict[str, list[str]] = {}
     for name, rule in integrity_rules():
         if rule != "primary_key":
             children.setdefault(rule, []).append(name)
-    listed = F.create_map(*(F.lit(x) for parent, names in children.items() for x in (parent, names)))[F.col("parent")]
-    own = keys.where(F.col("key").isNotNull() & F.col("table_name").isin(list(children))).select(
-        F.col("table_name").alias("parent"), F.col("key").alias("parent_key"), F.lit(0).alias("place"))
-    references = (keys.select("table_name", F.inline("parents"))
-                  .select("parent", "parent_key", F.array_position(listed, F.col("table_name")).cast("int").alias("place")))
+    by_parent = F.create_map(*(F.lit(x) for parent, names in children.items() for x in (parent, names)))
+    broken = F.col("parent") == "primary_key"
+    listed = F.when(broken, F.array(F.col("parent_key").cast("string"))).otherwise(by_parent[F.col("parent")])
+    own = F.when(F.col("key").isNotNull(), F.array(F.struct(F.col("table_name").alias("parent"), F.col("key").alias("parent_key"))))
+    entries = keys.select("table_name", F.inline(F.concat(F.coalesce(own, F.array().cast(REFERENCES)), "parents")))
+    place = F.coalesce(F.array_position(listed, F.col("table_name")), F.lit(0)).cast("int").alias("place")
     counts = [F.count_if(F.col("place") == i).alias(f"n{i}") for i in range(max(map(len, children.values())) + 1)]
-    orphans = (own.union(references).groupBy("parent", "parent_key").agg(*counts).where("n0 = 0")
-               .select("parent", F.inline(F.arrays_zip(listed.alias("table_name"), F.array(
-                   *(F.col(f"n{i}") for i in range(1, len(counts)))).alias("n"))))
-               .where("n > 0").select("table_name", F.col("parent").alias("rule"), "n"))
+    found = (entries.select("parent", "parent_key", place).groupBy("parent", "parent_key").agg(*counts).where("n0 = 0")
+             .select("parent", F.inline(F.arrays_zip(listed.alias("table_name"), F.array(
+                 *(F.col(f"n{i}") for i in range(1, len(counts)))).alias("n"))))
+             .where("n > 0").groupBy("table_name", F.col("parent").alias("rule")).agg(F.sum("n").alias("n")))
 
     rules = keys.sparkSession.createDataFrame(integrity_rules(), "table_name string, rule string")
-    found = repeats.unionByName(orphans).groupBy("table_name", "rule").agg(F.sum("n").alias("n"))
     return rules.join(found, ["table_name", "rule"], "left").select(
         "table_name", "rule", F.coalesce("n", F.lit(0)).cast("bigint").alias("findings"))

@@ -204,6 +204,21 @@ def test_integrity_report_by_hand(spark):
         ("linkticketsbookings", "hubtickets"): 1, ("satbookings", "primary_key"): 1, ("satbookings", "hubbookings"): 1}
 
 
+def test_integrity_report_reads_keys_once_and_counts_unknown_and_repeated_ones(spark, workdir):
+    # Made-up keys: two hub rows and two references without a key, and three versions of one load, one of them twice.
+    tables = {name: spark.createDataFrame([], "loaddate timestamp_ntz, " + ", ".join(
+        f"{key} string" for key in {vault_reports._own_key(spec), *vault_reports._parent_keys(spec)})) for name, spec in V.SPECS.items()}
+    at = T(2024, 1, 1)
+    tables["hubbookings"] = spark.createDataFrame([(at, None), (at, None), (at, "K")], tables["hubbookings"].schema)
+    tables["satbookings"] = spark.createDataFrame(
+        [(at, "K"), (at, "K"), (T(2024, 2, 1), "K"), (None, "K"), (at, None), (at, None)], tables["satbookings"].schema)
+    vault_reports.key_rows(tables).write.parquet(f"{workdir}/keys")
+    report = vault_reports.integrity_report(spark.read.parquet(f"{workdir}/keys"))
+    assert _plan(report).count("FileScan") == 1
+    assert {(r.table_name, r.rule): r.findings for r in report.collect() if r.findings} == {
+        ("hubbookings", "primary_key"): 2, ("satbookings", "primary_key"): 5, ("satbookings", "hubbookings"): 2}
+
+
 def test_route_mart_of_a_loaded_vault(spark, vault_root):
     root = PV.run_folder(spark, "mart-test")
     table = PV.store_route_mart(spark, lambda t: PV.stored_table(spark, vault_root, t), PV.open_warehouse(spark, root), root)
