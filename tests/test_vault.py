@@ -290,6 +290,24 @@ def test_a_repeated_run_is_logged_once(spark):
     assert PV.read_log(spark, root).count() == 3
 
 
+def test_each_run_adds_one_file_to_the_log(spark):
+    root = PV.run_folder(spark, "log-files")
+    for month in (1, 2):
+        PV.load_log_append(spark, root, ["stg.a", "stg.b", "stg.c"], T(2024, month, 1))
+    PV.load_log_append(spark, root, [], T(2024, 3, 1))
+    assert rows_of(PV.read_log(spark, root)) == rows_of(spark.createDataFrame(
+        [(f"stg.{name}", T(2024, month, 1)) for name in "abc" for month in (1, 2)], PV.LOG_SCHEMA))
+    assert len(PV.read_log(spark, root).where("update_dt < '2024-03-01'").select("_metadata.file_path").distinct().collect()) == 2
+
+
+def test_a_later_run_does_not_shuffle_changed_keys_to_find_them(spark, workdir):
+    _aircraft_states(spark, [("A1", "m", 1, T(2024, 1, 5), None)]).write.parquet(f"{workdir}/states")
+    spec = dataclasses.replace(S.SOURCES["aircrafts_data"], full_snapshot=False)
+    staged = S.stage(spark.read.parquet(f"{workdir}/states"), spec, [PV.REPORT_RUN])
+    # One exchange joins the pieces of the bitmap, one the states of a key.
+    assert _plan(staged).count("Exchange hashpartitioning") == 2
+
+
 def test_load_log(spark):
     log = PV.load_log_append_report(spark, data_dir("sf0.001"))
     assert log.count() == 42 and log.select("update_dt").distinct().count() == 7
