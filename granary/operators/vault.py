vault_integrity_report: shuffle staged rows once per satellite

Symptom: a satellite without stored events shuffled its batch by key and load time, then again by key.
Evidence: the second shuffle moved and sorted nearly the same rows, since a key has one staged row per run.
Fix: such a batch is dealt by key alone, which serves both steps. Batches merged with stored events keep their plan, as one shuffle there raised a task's memory from 34 to 51 MB.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1207 -> 1052 s, shuffle 8.74 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.48 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 537 -> 671 MB; at 6 GB of input CPU 4991 -> 4027 s, shuffle 53.26 -> 28.53 GB, spill 1.50 -> 0.00 GB, read 27.70 -> 20.73 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 1241 -> 1168 s, shuffle 8.49 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.42 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 705 MB.

@@ -165,7 +165,9 @@ def sat_new_events(log: DataFrame | None, staged: DataFrame, spec: SatSpec) -> D
     a version is open. The log may hold other keys, which add nothing; ``log``
     None means nothing is stored yet.
     """
-    batch = _batch_per_run(staged, spec)
+    # Without stored events to merge, rows dealt by key alone stay where they are, and sorted, until versions are found.
+    # A key has few staged rows, so no task gets many of one.
+    batch = _batch_per_run(staged.repartition(spec.key) if log is None else staged, spec)
     payload_cols = [*([spec.link] if spec.effectivity else []), *spec.payload]
     rows = batch.select(spec.key, "loaddate", "hashdiff", (~F.col("is_deleted")).alias("open"),
                         F.lit(False).alias("_prior"), "is_deleted", *payload_cols)

@@ -108,6 +108,14 @@ def test_satellite_history_cases(spark):
     assert by["CR7"] == [(T(2024, 1, 1), None, "upper")]
 
 
+def test_satellite_versions_are_found_after_one_shuffle(spark, workdir):
+    states = _aircraft_states(spark, [("A1", "m", 1, T(2024, 1, 5), None), ("a1 ", "n", 2, T(2024, 2, 5), None)])
+    S.stage(states, S.SOURCES["aircrafts_data"], PV.STANDARD_RUNS).write.parquet(f"{workdir}/staged")
+    events = V.sat_new_events(None, spark.read.parquet(f"{workdir}/staged"), V.SPECS["sataircrafts"])
+    assert _plan(events).count("Exchange hashpartitioning") == 1
+    assert [r.loaddate for r in events.collect()] == [T(2024, 2, 1)]
+
+
 def test_hub_keeps_first_run_and_smallest_key(spark):
     runs = S.monthly_runs(T(2024, 1, 1), 3)
     states = _aircraft_states(spark, [("ab", "m", 1, T(2024, 1, 15), None), ("AB", "m", 1, T(2023, 1, 1), None),
